@@ -63,6 +63,7 @@ class CleaningRun:
     medians: dict = field(default_factory=dict)
     modes: dict = field(default_factory=dict)
     fences: dict[str, Fences] = field(default_factory=dict)
+    unclipped: DataFrame | None = None
 
 
 def filled_rows(manifest: DataFrame) -> tuple[DataFrame, dict, dict]:
@@ -84,7 +85,7 @@ def clean(manifest: DataFrame, winsorize_outliers: bool = False, deduplicate: bo
     """Run the cleaning steps; see the module docstring for their order."""
     kept, medians, modes = rows_before_repair(manifest)
     rows = repair_by_group_mean(kept, "Fare", "Pclass")
-    run = CleaningRun(rows, medians, modes)
+    run = CleaningRun(rows, medians, modes, unclipped=rows)
     if winsorize_outliers or deduplicate:
         run.fences = iqr_fences(rows, OUTLIER_COLUMNS)
         rows = winsorize(rows, run.fences)
