@@ -16,6 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,17 +30,28 @@ _SQRT_2PI = math.sqrt(2.0 * math.pi)
 
 
 def _gram(df: DataFrame, terms: list[str], weight=None) -> np.ndarray:
-    """Σ w·xxᵀ over rows, as one aggregation of p(p+1)/2 sums."""
+    """Σ w·xxᵀ over rows.
+
+    The p(p+1)/2 products form one vector per row, summed by MLlib's vector summarizer with
+    ``w`` as the row weight: a single aggregate, rather than hundreds of scalar sums that
+    would overflow generated-code limits.
+    """
     p = len(terms)
-    w = weight if weight is not None else F.lit(1.0)
     cols = [F.col(f"`{t}`") for t in terms]
-    row = df.agg(
-        *[F.sum(w * cols[i] * cols[j]).alias(f"g{i}_{j}") for i in range(p) for j in range(i, p)]
-    ).first()
+    pairs = [(i, j) for i in range(p) for j in range(i, p)]
+    products = df.select(
+        *[(cols[i] * cols[j]).alias(f"__p{k}") for k, (i, j) in enumerate(pairs)],
+        (weight if weight is not None else F.lit(1.0)).alias("__w"),
+    )
+    vectors = VectorAssembler(
+        inputCols=[f"__p{k}" for k in range(len(pairs))], outputCol="__v", handleInvalid="keep"
+    ).transform(products)
+    total = (
+        vectors.select(Summarizer.sum(F.col("__v"), F.col("__w")).alias("s")).first()["s"].toArray()
+    )
     g = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            g[i, j] = g[j, i] = row[f"g{i}_{j}"] or 0.0
+    for k, (i, j) in enumerate(pairs):
+        g[i, j] = g[j, i] = total[k]
     return g
 
 
