@@ -32,36 +32,41 @@ _SQRT_2PI = math.sqrt(2.0 * math.pi)
 def _gram(df: DataFrame, terms: list[str], weight=None) -> np.ndarray:
     """Σ w·xxᵀ over rows.
 
-    The p(p+1)/2 products form one vector per row, summed by MLlib's vector summarizer with
-    ``w`` as the row weight: a single aggregate, rather than hundreds of scalar sums that
-    would overflow generated-code limits.
+    The p(p+1)/2 weighted products form one vector per row, summed by MLlib's vector
+    summarizer: a single aggregate, rather than hundreds of scalar sums that would overflow
+    generated-code limits. Weights may be zero or negative.
     """
     p = len(terms)
+    weighted = df.withColumn("__w", weight if weight is not None else F.lit(1.0))
     cols = [F.col(f"`{t}`") for t in terms]
     pairs = [(i, j) for i in range(p) for j in range(i, p)]
-    products = df.select(
-        *[(cols[i] * cols[j]).alias(f"__p{k}") for k, (i, j) in enumerate(pairs)],
-        (weight if weight is not None else F.lit(1.0)).alias("__w"),
+    products = weighted.select(
+        *[(F.col("__w") * cols[i] * cols[j]).alias(f"__p{k}") for k, (i, j) in enumerate(pairs)],
     )
     vectors = VectorAssembler(
         inputCols=[f"__p{k}" for k in range(len(pairs))], outputCol="__v", handleInvalid="keep"
     ).transform(products)
-    total = (
-        vectors.select(Summarizer.sum(F.col("__v"), F.col("__w")).alias("s")).first()["s"].toArray()
-    )
+    summary = vectors.select(Summarizer.sum(F.col("__v")).alias("s")).first()["s"]
+    total = summary.toArray() if summary is not None else np.zeros(len(pairs))
     g = np.zeros((p, p))
     for k, (i, j) in enumerate(pairs):
         g[i, j] = g[j, i] = total[k]
     return g
 
 
-def check_full_rank(df: DataFrame, terms: list[str]) -> None:
-    """Raise when the design's columns are exactly collinear (rank of XᵀX below p)."""
-    g = _gram(df, terms)
+def check_full_rank(df: DataFrame, columns: list[str], names: list[str] | None = None) -> None:
+    """Raise when the design's columns are exactly collinear (rank of XᵀX below p).
+
+    The message names all-zero terms (a level absent from the fitted rows) when there are any.
+    """
+    names = names or columns
+    g = _gram(df, columns)
     rank = np.linalg.matrix_rank(g)
-    if rank < len(terms):
+    if rank < len(columns):
+        empty = [names[i] for i in range(len(columns)) if g[i, i] == 0]
+        detail = f"; all-zero terms: {empty}" if empty else ""
         raise ValueError(
-            f"design matrix is rank deficient: rank {rank} for {len(terms)} terms {terms}"
+            f"design matrix is rank deficient: rank {rank} for {len(columns)} terms{detail}"
         )
 
 
@@ -120,7 +125,7 @@ def fit_binary(df: DataFrame, label: str, terms: list[str], link: str) -> Binary
     collinear designs are rejected before fitting.
     """
     columns = [term_column(i) for i in range(len(terms))]
-    check_full_rank(df, columns)
+    check_full_rank(df, columns, terms)
     assembled = VectorAssembler(inputCols=columns[1:], outputCol="__features").transform(
         df.withColumn("__label", F.col(label).cast("double"))
     )

@@ -230,9 +230,13 @@ def csv_parse_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model job end to end on the text passenger file: load, validate, prepare, fit both
-    links and report test metrics per model."""
+    links and report test metrics per model.
+
+    Medians, modes and levels are learned from the training rows only, so no test statistic
+    leaks into the fit and every indicator has training rows behind it.
+    """
     typed, _, _ = load_model_input_frame(spark, data_dir)
-    prep = prepare(typed)
+    prep = prepare(typed, train_only=True)
     return evaluation(prep, fit_models(prep))
 
 

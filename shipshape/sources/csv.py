@@ -36,8 +36,6 @@ def read_csv_text(spark: SparkSession, path: str, header: bool = True) -> DataFr
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", None)
-        .option("emptyValue", "")
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
