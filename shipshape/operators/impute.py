@@ -45,6 +45,41 @@ def impute_median(df: DataFrame, columns: list[str]) -> DataFrame:
     return fit_median_fill(df, columns).transform(df)
 
 
+def group_medians(df: DataFrame, column: str, group: str) -> DataFrame:
+    """(group, median): exact interpolated median of ``column`` within each non-null group.
+
+    Rows are first counted per (group, value) with map-side combining, then each group's
+    ``percentile`` runs over its value histogram, so a group's task holds its distinct values,
+    never its rows.
+    """
+    x = F.col(column).cast("double")
+    hist = (
+        df.where(F.col(group).isNotNull() & x.isNotNull() & ~F.isnan(x))
+        .groupBy(group, x.alias("__v"))
+        .agg(F.count(F.lit(1)).alias("__n"))
+    )
+    return hist.groupBy(group).agg(F.percentile("__v", 0.5, F.col("__n")).alias("median"))
+
+
+def impute_group_median(df: DataFrame, column: str, group: str) -> DataFrame:
+    """Fill gaps of ``column`` with the median of the row's group.
+
+    Rows whose group is NULL, or whose group has no value, take the median of all rows. The
+    per-group medians are a small table joined back by broadcast after a size check.
+    """
+    from shipshape.session import join_small
+
+    overall = exact_median(df, [column])[column]
+    medians = group_medians(df, column, group).select(
+        F.col(group).alias("__g"), F.col("median").alias("__m")
+    )
+    joined = join_small(df, medians, F.col(group).eqNullSafe(F.col("__g")), "left")
+    return joined.withColumn(
+        column,
+        F.coalesce(F.col(column).cast("double"), F.col("__m"), F.lit(overall).cast("double")),
+    ).drop("__g", "__m")
+
+
 @dataclass
 class ModeFill:
     """Fitted modes; ``transform`` fills NULLs with them."""

@@ -238,3 +238,25 @@ def chi_square_survival(spark: SparkSession, data_dir: str) -> DataFrame:
         clean(tables.manifest(spark, data_dir)).rows, ["Sex", "Pclass", "Embarked"], "Survived"
     )
     return spark.createDataFrame(rows, "factor string, n bigint, chi2 double, dof bigint, p_value double")
+
+
+def impute_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age gaps filled with the exact median age of the passenger's class.
+
+    Age is missing far more often in third class, whose passengers are also younger, so a
+    class-wise median distorts the age distribution less than one table-wide median.
+    """
+    from shipshape.operators.impute import impute_group_median as fill
+
+    rows = tables.manifest(spark, data_dir).select("PassengerId", "Pclass", "Age")
+    return fill(rows, "Age", "Pclass")
+
+
+def age_missing_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per class: rows, rows without an age, and the percentage missing."""
+    m = tables.manifest(spark, data_dir).where(F.col("Pclass").isNotNull())
+    return (
+        m.groupBy("Pclass")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("Age").isNull()).alias("n_missing"))
+        .withColumn("pct_missing", F.col("n_missing") * F.lit(100.0) / F.col("n"))
+    )
