@@ -1,23 +1,31 @@
 """Binary-outcome models: logit and probit by maximum likelihood, with coefficient tables.
 
-Fitting uses Spark MLlib's generalised linear regression (iteratively reweighted least
-squares; one distributed aggregation per iteration). The design's first term is the constant;
-it is fitted as the model's intercept (a constant feature column would be zeroed by the
-solver's standardisation) and reported first, in design order. After the fit one more aggregation computes, at the estimate, the log-likelihood and
-the observed information matrix Σ w·xxᵀ. For the logit link that equals the expected
-information; for probit it does not, and standard errors use the observed one.
+Both links are fitted by Newton's method from zero, at most 35 steps, stopping when no
+coefficient moves by 1e-8 or more. Each step is distributed work over the training rows: one
+aggregation gives the gradient Σ λ·x and the log-likelihood, and one Gramian pass gives the
+observed information Σ w·xxᵀ; only the p × p system is solved on the Spark driver. Standard
+errors come from the observed information at the estimate (for logit it equals the expected
+one; for probit it does not).
+
+Per row, with q = 2y − 1 and z = qη:
+
+* logit: λ = y − μ, w = μ(1 − μ), log-likelihood −log(1 + e^(−z));
+* probit: λ = qφ(z)/Φ(z), w = λ(λ + η), log-likelihood log Φ(z).
+
+Φ uses the JVM's complementary error function; where Φ(z) underflows (z < −30) the Mills
+ratio series takes over, so badly predicted rows stay finite.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.ml.stat import Correlation, Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipshape.functions.distributions import chi2_sf, normal_two_sided
@@ -26,32 +34,123 @@ from shipshape.operators.features import term_column
 MAX_NEWTON_STEPS = 35
 TOLERANCE = 1e-8
 Z_95 = 1.959964
-_SQRT_2PI = math.sqrt(2.0 * math.pi)
+# Relative log-likelihood gain below which moving coefficients signal separation.
+SEPARATION_GAIN = 1e-10
+_LOG_SQRT_2PI = 0.5 * math.log(2.0 * math.pi)
+# Beyond this distance into the lower tail, Φ is taken from the Mills ratio series.
+_TAIL = 30.0
 
 
-def _gram(df: DataFrame, terms: list[str], weight=None) -> np.ndarray:
-    """Σ w·xxᵀ over rows.
+def erfc(x: Column) -> Column:
+    """Complementary error function, computed by the JVM's numerical library.
 
-    The p(p+1)/2 weighted products form one vector per row, summed by MLlib's vector
-    summarizer: a single aggregate, rather than hundreds of scalar sums that would overflow
-    generated-code limits. Weights may be zero or negative.
+    Evaluated through ``reflect``; callers project it into a column before aggregating.
     """
-    p = len(terms)
-    weighted = df.withColumn("__w", weight if weight is not None else F.lit(1.0))
-    cols = [F.col(f"`{t}`") for t in terms]
-    pairs = [(i, j) for i in range(p) for j in range(i, p)]
-    products = weighted.select(
-        *[(F.col("__w") * cols[i] * cols[j]).alias(f"__p{k}") for k, (i, j) in enumerate(pairs)],
+    return F.call_function(
+        "reflect", F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"), x
+    ).cast("double")
+
+
+def normal_cdf(x: Column) -> Column:
+    """Φ(x) = erfc(−x/√2)/2."""
+    return F.lit(0.5) * erfc(-x / F.lit(math.sqrt(2.0)))
+
+
+def _linear(beta: np.ndarray, columns: list[str]) -> Column:
+    """The linear predictor x·β."""
+    eta = F.lit(float(beta[0])) * F.col(columns[0])
+    for b, c in zip(beta[1:], columns[1:]):
+        eta = eta + F.lit(float(b)) * F.col(c)
+    return eta
+
+
+def _row_terms(df: DataFrame, beta: np.ndarray, columns: list[str], link: str) -> DataFrame:
+    """Add ``__eta``, ``__lam`` (gradient weight), ``__w`` (information weight), ``__ll``."""
+    y = F.col("__label")
+    q = F.lit(2.0) * y - F.lit(1.0)
+    with_eta = df.withColumn("__eta", _linear(beta, columns))
+    eta = F.col("__eta")
+    z = q * eta
+    if link == "logit":
+        mu = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+        t = -z
+        softplus = F.when(t > 30, t).otherwise(F.log1p(F.exp(t)))
+        return with_eta.withColumns(
+            {"__lam": y - mu, "__w": mu * (F.lit(1.0) - mu), "__ll": -softplus}
+        )
+    if link != "probit":
+        raise ValueError(f"unknown link {link!r}")
+    with_cdf = with_eta.withColumn("__cdf", normal_cdf(z))
+    x = -z
+    mills = (F.lit(1.0) / x) * (
+        F.lit(1.0) - F.pow(x, -2) + F.lit(3.0) * F.pow(x, -4) - F.lit(15.0) * F.pow(x, -6)
+    )
+    pdf = F.exp(-z * z / F.lit(2.0) - F.lit(_LOG_SQRT_2PI))
+    tail = x > F.lit(_TAIL)
+    lam = q * F.when(tail, F.lit(1.0) / mills).otherwise(pdf / F.col("__cdf"))
+    ll = F.when(tail, -z * z / F.lit(2.0) - F.lit(_LOG_SQRT_2PI) + F.log(mills)).otherwise(
+        F.log(F.col("__cdf"))
+    )
+    return with_cdf.withColumn("__lam", lam).withColumns(
+        {"__w": F.col("__lam") * (F.col("__lam") + eta), "__ll": ll}
     )
-    vectors = VectorAssembler(
-        inputCols=[f"__p{k}" for k in range(len(pairs))], outputCol="__v", handleInvalid="keep"
-    ).transform(products)
-    summary = vectors.select(Summarizer.sum(F.col("__v")).alias("s")).first()["s"]
-    total = summary.toArray() if summary is not None else np.zeros(len(pairs))
-    g = np.zeros((p, p))
-    for k, (i, j) in enumerate(pairs):
-        g[i, j] = g[j, i] = total[k]
-    return g
+
+
+def _gram_from_vectors(vectors: DataFrame, column: str, n: int, mean, variance) -> np.ndarray:
+    """XᵀX from MLlib's BLAS correlation pass and the vectors' count, mean and variance."""
+    p = len(mean)
+    sd = np.sqrt(np.clip(variance, 0.0, None))
+    cov = np.zeros((p, p))
+    if n > 1:
+        corr = np.nan_to_num(Correlation.corr(vectors, column).first()[0].toArray(), nan=0.0)
+        cov = corr * np.outer(sd, sd)
+    return (n - 1) * cov + n * np.outer(mean, mean)
+
+
+@dataclass
+class StepStatistics:
+    n: int
+    n_pos: float
+    llf: float
+    gradient: np.ndarray
+    information: np.ndarray
+
+
+def _step_statistics(rows: DataFrame, columns: list[str]) -> StepStatistics:
+    """n, Σy, Σll, the gradient Σλx and the moments of √w·x in one aggregation, then the
+    information Σw·xxᵀ from MLlib's BLAS Gramian of the √w-scaled rows."""
+    p = len(columns)
+    root_w = F.sqrt(F.greatest(F.col("__w"), F.lit(0.0)))
+    parts = rows.select(
+        "__label",
+        "__ll",
+        *[(F.col("__lam") * F.col(c)).alias(f"__g{i}") for i, c in enumerate(columns)],
+        *[(root_w * F.col(c)).alias(f"__h{i}") for i, c in enumerate(columns)],
+    )
+    parts = VectorAssembler(
+        inputCols=[f"__g{i}" for i in range(p)], outputCol="__gv", handleInvalid="keep"
+    ).transform(parts)
+    parts = VectorAssembler(
+        inputCols=[f"__h{i}" for i in range(p)], outputCol="__hv", handleInvalid="keep"
+    ).transform(parts).select("__label", "__ll", "__gv", "__hv")
+    parts.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        row = parts.select(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("__label").alias("n1"),
+            F.sum("__ll").alias("ll"),
+            Summarizer.sum(F.col("__gv")).alias("g"),
+            Summarizer.metrics("mean", "variance").summary(F.col("__hv")).alias("h"),
+        ).first()
+        n = int(row["n"])
+        if n == 0:
+            raise ValueError("no training rows to fit")
+        info = _gram_from_vectors(
+            parts.select("__hv"), "__hv", n, row["h"]["mean"].toArray(), row["h"]["variance"].toArray()
+        )
+    finally:
+        parts.unpersist()
+    return StepStatistics(n, float(row["n1"] or 0.0), float(row["ll"]), row["g"].toArray(), info)
 
 
 def check_full_rank(df: DataFrame, columns: list[str], names: list[str] | None = None) -> None:
@@ -60,10 +159,15 @@ def check_full_rank(df: DataFrame, columns: list[str], names: list[str] | None =
     The message names all-zero terms (a level absent from the fitted rows) when there are any.
     """
     names = names or columns
-    g = _gram(df, columns)
+    vectors = VectorAssembler(inputCols=columns, outputCol="__x", handleInvalid="keep").transform(
+        df.select(*columns)
+    ).select("__x")
+    m = vectors.select(Summarizer.metrics("count", "mean", "variance").summary(F.col("__x")).alias("s")).first()["s"]
+    n = int(m["count"])
+    g = _gram_from_vectors(vectors, "__x", n, m["mean"].toArray(), m["variance"].toArray())
     rank = np.linalg.matrix_rank(g)
     if rank < len(columns):
-        empty = [names[i] for i in range(len(columns)) if g[i, i] == 0]
+        empty = [names[i] for i in range(len(columns)) if abs(g[i, i]) == 0]
         detail = f"; all-zero terms: {empty}" if empty else ""
         raise ValueError(
             f"design matrix is rank deficient: rank {rank} for {len(columns)} terms{detail}"
@@ -83,7 +187,7 @@ class BinaryFit:
     llf: float
     converged: bool
     iterations: int
-    glm: object
+    history: list[float] = field(default_factory=list)
 
     @property
     def llnull(self) -> float:
@@ -116,81 +220,81 @@ class BinaryFit:
             chi2_sf(llr, k - 1) if k > 1 else None, self.converged,
         )
 
+    def probability(self) -> Column:
+        """Fitted P(label = 1) as an expression over the design columns."""
+        columns = [term_column(i) for i in range(len(self.terms))]
+        eta = _linear(self.coef, columns)
+        if self.link == "logit":
+            return F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+        return normal_cdf(eta)
+
+
+def _separated(history: list[float], step: np.ndarray) -> bool:
+    """True when the likelihood has stopped improving while coefficients still move far.
+
+    That is the signature of (quasi-)separation: some coefficients run off to infinity and no
+    finite estimate exists, so further steps cannot converge.
+    """
+    if len(history) < 3:
+        return False
+    gain = history[-1] - history[-2]
+    return gain < SEPARATION_GAIN * max(1.0, abs(history[-1])) and np.max(np.abs(step)) > 1e-4
+
 
 def fit_binary(df: DataFrame, label: str, terms: list[str], link: str) -> BinaryFit:
     """Unpenalised maximum-likelihood fit of P(label = 1) under the ``logit`` or ``probit`` link.
 
     ``df`` holds the label and one double column per term, named by
     :func:`~shipshape.operators.features.term_column`; the first term is the constant. Exactly
-    collinear designs are rejected before fitting.
+    collinear designs are rejected before fitting. The training columns are kept in executor
+    memory (spilling to disk) while the steps scan them.
     """
     columns = [term_column(i) for i in range(len(terms))]
-    check_full_rank(df, columns, terms)
-    assembled = VectorAssembler(inputCols=columns[1:], outputCol="__features").transform(
-        df.withColumn("__label", F.col(label).cast("double"))
-    )
-    glr = GeneralizedLinearRegression(
-        family="binomial",
-        link=link,
-        fitIntercept=True,
-        maxIter=MAX_NEWTON_STEPS,
-        tol=TOLERANCE,
-        regParam=0.0,
-        featuresCol="__features",
-        labelCol="__label",
-        predictionCol="__mu",
-        linkPredictionCol="__eta",
-    )
-    model = glr.fit(assembled)
-    iterations = model.summary.numIterations
-    scored = model.transform(assembled)
-    y = F.col("__label")
-    mu = F.col("__mu")
-    eta = F.col("__eta")
-    if link == "logit":
-        weight = mu * (F.lit(1.0) - mu)
-    else:
-        # Observed information of the probit log-likelihood: w = λ(λ + η) with
-        # λ = qφ(qη)/Φ(qη), q = 2y − 1, and Φ(qη) the fitted probability of the observed class.
-        q = F.lit(2.0) * y - F.lit(1.0)
-        phi = F.exp(-eta * eta / F.lit(2.0)) / F.lit(_SQRT_2PI)
-        p_obs = F.when(y == 1.0, mu).otherwise(F.lit(1.0) - mu)
-        lam = q * phi / p_obs
-        weight = lam * (lam + eta)
-    info = _gram(scored, columns, weight)
-    totals = scored.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(y).alias("n1"),
-        F.sum(
-            F.when(y == 1.0, F.log(mu)).otherwise(F.log(F.lit(1.0) - mu))
-        ).alias("llf"),
-    ).first()
+    data = df.select(F.col(label).cast("double").alias("__label"), *columns)
+    data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cov = np.linalg.inv(info)
-        se = np.sqrt(np.clip(np.diag(cov), 0.0, None))
+        check_full_rank(data, columns, terms)
+        beta = np.zeros(len(columns))
+        converged = False
+        history = []
+        steps = 0
+        for steps in range(1, MAX_NEWTON_STEPS + 1):
+            stats = _step_statistics(_row_terms(data, beta, columns, link), columns)
+            history.append(stats.llf)
+            try:
+                step = np.linalg.solve(stats.information, stats.gradient)
+            except np.linalg.LinAlgError:
+                step = np.linalg.lstsq(stats.information, stats.gradient, rcond=None)[0]
+            beta = beta + step
+            if not np.all(np.isfinite(beta)):
+                break
+            if np.max(np.abs(step)) < TOLERANCE:
+                converged = True
+                break
+            if _separated(history, step):
+                break
+        final = _step_statistics(_row_terms(data, beta, columns, link), columns)
+    finally:
+        data.unpersist()
+    try:
+        se = np.sqrt(np.clip(np.diag(np.linalg.inv(final.information)), 0.0, None))
     except np.linalg.LinAlgError:
         se = np.full(len(terms), float("nan"))
     return BinaryFit(
         link=link,
         terms=list(terms),
-        coef=np.concatenate([[model.intercept], model.coefficients.toArray()]),
+        coef=beta,
         std_err=se,
-        n_obs=int(totals["n"]),
-        n_pos=int(totals["n1"] or 0),
-        llf=float(totals["llf"]),
-        converged=iterations < MAX_NEWTON_STEPS,
-        iterations=iterations,
-        glm=model,
+        n_obs=final.n,
+        n_pos=int(round(final.n_pos)),
+        llf=final.llf,
+        converged=converged,
+        iterations=steps,
+        history=history,
     )
 
 
 def predict(fit: BinaryFit, df: DataFrame, keep: list[str]) -> DataFrame:
     """The ``keep`` columns, ``probability`` = fitted P(label = 1) and ``predicted`` (≥ 0.5)."""
-    columns = [term_column(i) for i in range(1, len(fit.terms))]
-    assembled = VectorAssembler(inputCols=columns, outputCol="__features").transform(df)
-    scored = fit.glm.transform(assembled)
-    return scored.select(
-        *keep,
-        F.col("__mu").alias("probability"),
-        (F.col("__mu") >= 0.5).cast("int").alias("predicted"),
-    )
+    scored = df.select(*keep, fit.probability().alias("probability"))
+    return scored.withColumn("predicted", (F.col("probability") >= 0.5).cast("int"))

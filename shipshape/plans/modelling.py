@@ -51,6 +51,19 @@ class Prepared:
         return self.design.where(F.col("is_test"))
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Give the design table at least one partition per core before it is checkpointed.
+
+    The fits scan it dozens of times, so a table read from a few large files is spread once
+    (round robin) rather than leaving most cores idle on every pass. A table that already has
+    enough partitions, as any large scan does, is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def prepare(df: DataFrame, key: str = KEY, target: str | None = None, train_only: bool = False) -> Prepared:
     """Target, features, fitted encoding and the split design table for ``df``."""
     target = target or detect_target(df)
@@ -59,11 +72,11 @@ def prepare(df: DataFrame, key: str = KEY, target: str | None = None, train_only
     if train_only:
         flagged = materialize(stratified_split(labelled, target, key))
         encoder = fit_design(flagged.where(~F.col("is_test")), spec)
-        design = materialize(encoder.transform(flagged, [key, target, "is_test"]))
+        design = materialize(_spread(encoder.transform(flagged, [key, target, "is_test"])))
     else:
         encoder = fit_design(labelled, spec)
         wide = encoder.transform(labelled, [key, target])
-        design = materialize(stratified_split(wide, target, key))
+        design = materialize(_spread(stratified_split(wide, target, key)))
     return Prepared(target, spec, encoder, design)
 
 
