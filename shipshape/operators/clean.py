@@ -34,6 +34,13 @@ def typo_mapping(
         .groupBy("column_name", "raw_value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    return typo_mapping_from_counts(distinct, rules, cutoff)
+
+
+def typo_mapping_from_counts(
+    distinct: DataFrame, rules: dict[str, list[str]], cutoff: float = TYPO_CUTOFF
+) -> DataFrame:
+    """Add ``corrected_value`` to a (column_name, raw_value, n) table of distinct values."""
     corrected = None
     for c, valid in rules.items():
         fix = typo_corrector(valid, cutoff)
@@ -47,6 +54,7 @@ def fix_typos(
     rules: dict[str, list[str]],
     cutoff: float = TYPO_CUTOFF,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    mapping: DataFrame | None = None,
 ) -> DataFrame:
     """Replace each value by the closest valid value of its column when similar enough.
 
@@ -57,10 +65,11 @@ def fix_typos(
     The mapping of changed values is computed on distinct values only, checkpointed, and joined
     back by broadcast when within ``max_broadcast_rows`` (the usual case: categories have few
     spellings). Beyond that bound every row is scored by the vectorised UDF directly, which
-    needs no shuffle and is insensitive to hot values.
+    needs no shuffle and is insensitive to hot values. ``mapping`` may supply a precomputed
+    :func:`typo_mapping` of ``df`` to save its scan.
     """
     mapping = materialize(
-        typo_mapping(df, rules, cutoff)
+        (mapping if mapping is not None else typo_mapping(df, rules, cutoff))
         .where(F.col("corrected_value") != F.col("raw_value"))
         .select("column_name", "raw_value", "corrected_value")
     )

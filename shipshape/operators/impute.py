@@ -110,6 +110,11 @@ def column_modes(df: DataFrame, columns: list[str]) -> dict[str, str | None]:
         .groupBy("name", "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    return modes_from_counts(counts, columns)
+
+
+def modes_from_counts(counts: DataFrame, columns: list[str]) -> dict[str, str | None]:
+    """Modes from a (name, value, n) count table of non-null values (ties: smallest value)."""
     best = counts.groupBy("name").agg(
         F.min_by("value", F.struct(-F.col("n"), F.col("value"))).alias("mode")
     )

@@ -153,37 +153,51 @@ def exact_quantiles(
         return {}
     hist = persist(value_histogram(df, columns))
     try:
-        sizes = {
-            r["name"]: (r["d"], r["n"])
-            for r in hist.groupBy("name")
-            .agg(F.count(F.lit(1)).alias("d"), F.sum("n").alias("n"))
-            .collect()
-        }
-        result: dict[str, list[float | None]] = {c: [None] * len(probs) for c in columns}
-        exact_cols = [c for c in columns if c in sizes and sizes[c][0] <= max_distinct]
-        if exact_cols:
-            rows = (
-                hist.where(F.col("name").isin(exact_cols))
-                .groupBy("name")
-                .agg(F.percentile("value", list(probs), F.col("n")).alias("q"))
-                .collect()
-            )
-            for r in rows:
-                result[r["name"]] = list(r["q"])
-        for c in columns:
-            if c not in sizes or c in exact_cols:
-                continue
-            n = sizes[c][1]
-            wanted = _needed_ranks(n, probs)
-            ranks = {k for k, _, _ in wanted.values()} | {k1 for _, k1, _ in wanted.values()}
-            values = long_values(df, [c]).select("value")
-            at = _ranked_values(values, n, ranks, max_distinct)
-            result[c] = [_interpolate(at[k], at[k1], frac) for k, k1, frac in wanted.values()]
-        return result
+        return histogram_quantiles(hist, df, columns, probs, max_distinct)
     finally:
         hist.unpersist()
 
 
+def histogram_quantiles(
+    hist: DataFrame,
+    df: DataFrame,
+    columns: list[str],
+    probs: list[float],
+    max_distinct: int = DEFAULT_MAX_DISTINCT,
+) -> dict[str, list[float | None]]:
+    """:func:`exact_quantiles` from an existing (name, value, n) histogram of ``df``.
+
+    ``df`` is scanned again only for columns with more than ``max_distinct`` distinct values.
+    """
+    sizes = {
+        r["name"]: (r["d"], r["n"])
+        for r in hist.groupBy("name")
+        .agg(F.count(F.lit(1)).alias("d"), F.sum("n").alias("n"))
+        .collect()
+    }
+    result: dict[str, list[float | None]] = {c: [None] * len(probs) for c in columns}
+    exact_cols = [c for c in columns if c in sizes and sizes[c][0] <= max_distinct]
+    if exact_cols:
+        rows = (
+            hist.where(F.col("name").isin(exact_cols))
+            .groupBy("name")
+            .agg(F.percentile("value", list(probs), F.col("n")).alias("q"))
+            .collect()
+        )
+        for r in rows:
+            result[r["name"]] = list(r["q"])
+    for c in columns:
+        if c not in sizes or c in exact_cols:
+            continue
+        n = sizes[c][1]
+        wanted = _needed_ranks(n, probs)
+        ranks = {k for k, _, _ in wanted.values()} | {k1 for _, k1, _ in wanted.values()}
+        values = long_values(df, [c]).select("value")
+        at = _ranked_values(values, n, ranks, max_distinct)
+        result[c] = [_interpolate(at[k], at[k1], frac) for k, k1, frac in wanted.values()]
+    return result
+
+
 def exact_median(df: DataFrame, columns: list[str], **kw) -> dict[str, float | None]:
     """Exact interpolated median of each column."""
     return {c: v[0] for c, v in exact_quantiles(df, columns, [0.5], **kw).items()}

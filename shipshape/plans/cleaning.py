@@ -37,7 +37,16 @@ from shipshape.operators.clean import (
     typo_mapping,
     winsorize,
 )
-from shipshape.operators.impute import fit_median_fill, fit_mode_fill, impute_iterative
+from shipshape.operators.clean import typo_mapping_from_counts
+from shipshape.operators.impute import (
+    MedianFill,
+    ModeFill,
+    fit_median_fill,
+    fit_mode_fill,
+    impute_iterative,
+    modes_from_counts,
+)
+from shipshape.operators.quantiles import histogram_quantiles
 from shipshape.operators.joins import lookup_join
 from shipshape.operators.profile import complete_case_rate, missing_percent
 from shipshape.plans import tables
@@ -48,7 +57,7 @@ from shipshape.plans.tables import (
     NUMERIC_COLUMNS,
     OUTLIER_COLUMNS,
 )
-from shipshape.session import new_scratch_path
+from shipshape.session import materialize, new_scratch_path, persist
 from shipshape.sources.csv import csv_sink
 
 TYPO_RULES = {"Sex": SEX_VALUES, "Embarked": PORT_VALUES}
@@ -66,19 +75,68 @@ class CleaningRun:
     unclipped: DataFrame | None = None
 
 
+def value_counts_of(rows: DataFrame) -> DataFrame:
+    """(name, x, s, n): rows per distinct value of each numeric (x) and categorical (s) column.
+
+    One scan with map-side combining feeds the medians, the modes and the typo mapping.
+    """
+    pairs = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("name"),
+                F.col(c).cast("double").alias("x"),
+                F.lit(None).cast("string").alias("s"),
+            )
+            for c in NUMERIC_COLUMNS
+        ],
+        *[
+            F.struct(
+                F.lit(c).alias("name"),
+                F.lit(None).cast("double").alias("x"),
+                F.col(c).cast("string").alias("s"),
+            )
+            for c in CATEGORICAL_COLUMNS
+        ],
+    )
+    return rows.select(F.inline(pairs)).groupBy("name", "x", "s").agg(F.count(F.lit(1)).alias("n"))
+
+
+def fit_cleaning(rows: DataFrame) -> tuple[MedianFill, ModeFill, DataFrame]:
+    """Medians, modes and the checkpointed typo mapping, all from one count table."""
+    counts = persist(value_counts_of(rows))
+    try:
+        numbers = counts.where(F.col("x").isNotNull() & ~F.isnan("x")).select(
+            "name", F.col("x").alias("value"), "n"
+        )
+        labels = counts.where(F.col("s").isNotNull()).select("name", F.col("s").alias("value"), "n")
+        medians = histogram_quantiles(numbers, rows, NUMERIC_COLUMNS, [0.5])
+        modes = modes_from_counts(labels, CATEGORICAL_COLUMNS)
+        mapping = materialize(
+            typo_mapping_from_counts(
+                labels.select(F.col("name").alias("column_name"), F.col("value").alias("raw_value"), "n"),
+                TYPO_RULES,
+                TYPO_CUTOFF,
+            )
+        )
+    finally:
+        counts.unpersist()
+    return MedianFill({c: v[0] for c, v in medians.items()}), ModeFill(modes), mapping
+
+
 def filled_rows(manifest: DataFrame) -> tuple[DataFrame, dict, dict]:
     """Step 1: median and mode fills fitted on every input row."""
     rows = manifest.select(*CLEAN_COLUMNS)
-    medians = fit_median_fill(rows, NUMERIC_COLUMNS)
-    modes = fit_mode_fill(rows, CATEGORICAL_COLUMNS)
+    medians, modes, _ = fit_cleaning(rows)
     return modes.transform(medians.transform(rows)), medians.medians, modes.modes
 
 
 def rows_before_repair(manifest: DataFrame) -> tuple[DataFrame, dict, dict]:
     """Steps 1-3: filled, typo-corrected rows with negative ages dropped."""
-    filled, medians, modes = filled_rows(manifest)
-    fixed = fix_typos(filled, TYPO_RULES, TYPO_CUTOFF)
-    return fixed.where(F.col("Age") >= 0), medians, modes
+    rows = manifest.select(*CLEAN_COLUMNS)
+    medians, modes, mapping = fit_cleaning(rows)
+    filled = modes.transform(medians.transform(rows))
+    fixed = fix_typos(filled, TYPO_RULES, TYPO_CUTOFF, mapping=mapping)
+    return fixed.where(F.col("Age") >= 0), medians.medians, modes.modes
 
 
 def clean(manifest: DataFrame, winsorize_outliers: bool = False, deduplicate: bool = False) -> CleaningRun:
