@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipshape.session import persist
@@ -198,6 +198,21 @@ def histogram_quantiles(
     return result
 
 
+def group_quantiles(df: DataFrame, value: Column, group: str, probs: list[float]) -> DataFrame:
+    """(group, q): exact interpolated quantiles of ``value`` within each non-null group.
+
+    Rows are counted per (group, value) with map-side combining first, so each group's final
+    ``percentile`` merges its distinct values, never its rows.
+    """
+    x = value.cast("double")
+    hist = (
+        df.where(F.col(group).isNotNull() & x.isNotNull() & ~F.isnan(x))
+        .groupBy(group, x.alias("__v"))
+        .agg(F.count(F.lit(1)).alias("__n"))
+    )
+    return hist.groupBy(group).agg(F.percentile("__v", list(probs), F.col("__n")).alias("q"))
+
+
 def exact_median(df: DataFrame, columns: list[str], **kw) -> dict[str, float | None]:
     """Exact interpolated median of each column."""
     return {c: v[0] for c, v in exact_quantiles(df, columns, [0.5], **kw).items()}

@@ -24,12 +24,14 @@ def anova_oneway(df: DataFrame, value: str, group: str) -> tuple:
     NULL when SSW is 0 or either degree of freedom is not positive.
     """
     x = F.col(value).cast("double")
-    groups = (
+    per_group = (
         df.where(x.isNotNull() & F.col(group).isNotNull())
         .groupBy(group)
         .agg(F.count(F.lit(1)).alias("n"), F.avg(x).alias("m"), F.var_pop(x).alias("v"))
-        .collect()
     )
+    groups = per_group.limit(MAX_CONTINGENCY_CELLS + 1).collect()
+    if len(groups) > MAX_CONTINGENCY_CELLS:
+        raise ValueError(f"more than {MAX_CONTINGENCY_CELLS} groups; too many to test")
     k = len(groups)
     n = sum(g["n"] for g in groups)
     if n == 0:
