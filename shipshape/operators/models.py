@@ -164,13 +164,16 @@ def check_full_rank(df: DataFrame, columns: list[str], names: list[str] | None =
     ).select("__x")
     m = vectors.select(Summarizer.metrics("count", "mean", "variance").summary(F.col("__x")).alias("s")).first()["s"]
     n = int(m["count"])
-    g = _gram_from_vectors(vectors, "__x", n, m["mean"].toArray(), m["variance"].toArray())
+    _require_full_rank(_gram_from_vectors(vectors, "__x", n, m["mean"].toArray(), m["variance"].toArray()), names)
+
+
+def _require_full_rank(g: np.ndarray, names: list[str]) -> None:
     rank = np.linalg.matrix_rank(g)
-    if rank < len(columns):
-        empty = [names[i] for i in range(len(columns)) if abs(g[i, i]) == 0]
+    if rank < len(names):
+        empty = [names[i] for i in range(len(names)) if abs(g[i, i]) == 0]
         detail = f"; all-zero terms: {empty}" if empty else ""
         raise ValueError(
-            f"design matrix is rank deficient: rank {rank} for {len(columns)} terms{detail}"
+            f"design matrix is rank deficient: rank {rank} for {len(names)} terms{detail}"
         )
 
 
@@ -253,13 +256,16 @@ def fit_binary(df: DataFrame, label: str, terms: list[str], link: str) -> Binary
     data = df.select(F.col(label).cast("double").alias("__label"), *columns)
     data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        check_full_rank(data, columns, terms)
         beta = np.zeros(len(columns))
         converged = False
         history = []
         steps = 0
         for steps in range(1, MAX_NEWTON_STEPS + 1):
             stats = _step_statistics(_row_terms(data, beta, columns, link), columns)
+            if steps == 1:
+                # At β = 0 every row has the same weight (1/4 for logit, 2/π for probit),
+                # so the first information matrix is a multiple of XᵀX.
+                _require_full_rank(stats.information, terms)
             history.append(stats.llf)
             try:
                 step = np.linalg.solve(stats.information, stats.gradient)
@@ -273,7 +279,9 @@ def fit_binary(df: DataFrame, label: str, terms: list[str], link: str) -> Binary
                 break
             if _separated(history, step):
                 break
-        final = _step_statistics(_row_terms(data, beta, columns, link), columns)
+        # After a converged step the estimate moved by less than the tolerance, so the step's
+        # statistics already describe it; otherwise they are recomputed at the last estimate.
+        final = stats if converged else _step_statistics(_row_terms(data, beta, columns, link), columns)
     finally:
         data.unpersist()
     try:

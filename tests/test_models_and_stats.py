@@ -16,7 +16,7 @@ def _normal_cdf(x):
 
 
 def _newton(X, y, link, steps=100):
-    """Reference maximum-likelihood fit by Newton's method with the observed Hessian."""
+    """Independent maximum-likelihood fit by Newton's method with the observed Hessian."""
     beta = np.zeros(X.shape[1])
     for _ in range(steps):
         eta = X @ beta
