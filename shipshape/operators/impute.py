@@ -247,33 +247,34 @@ def impute_iterative(
 
 
 def _refit_column(current: DataFrame, target: str, predictors: list[str], flags) -> DataFrame:
-    """One Bayesian ridge fit of ``target`` on ``predictors`` and the update of its gaps."""
+    """One Bayesian ridge fit of ``target`` on ``predictors`` and the update of its gaps.
+
+    A single aggregation gathers the count, sums and raw cross products; they are centred on
+    the Spark driver (XᵀX − n·x̄x̄ᵀ), which is one pass instead of a pass for the means and
+    another for the centred products.
+    """
     observed = current.where(~F.col(flags[target]))
-    xcols = [F.col(c) for c in predictors]
-    moments = observed.agg(
+    if not predictors:
+        return current
+    cols = [F.col(c) for c in predictors] + [F.col(target)]
+    k = len(cols)
+    sums = observed.agg(
         F.count(F.lit(1)).alias("n"),
-        F.avg(target).alias("ym"),
-        *[F.avg(x).alias(f"xm{i}") for i, x in enumerate(xcols)],
+        *[F.sum(c).alias(f"s{i}") for i, c in enumerate(cols)],
+        *[F.sum(cols[i] * cols[j]).alias(f"c{i}_{j}") for i in range(k) for j in range(i, k)],
     ).first()
-    n = moments["n"]
-    if n == 0 or not predictors:
+    n = sums["n"]
+    if n == 0:
         return current
-    ym = moments["ym"]
-    xm = [moments[f"xm{i}"] for i in range(len(predictors))]
-    xc = [x - F.lit(m) for x, m in zip(xcols, xm)]
-    yc = F.col(target) - F.lit(ym)
+    mean = np.array([sums[f"s{i}"] for i in range(k)]) / n
+    raw = np.zeros((k, k))
+    for i in range(k):
+        for j in range(i, k):
+            raw[i, j] = raw[j, i] = sums[f"c{i}_{j}"]
+    centred = raw - n * np.outer(mean, mean)
     p = len(predictors)
-    cross = observed.agg(
-        *[F.sum(xc[i] * xc[j]).alias(f"g{i}_{j}") for i in range(p) for j in range(i, p)],
-        *[F.sum(xc[i] * yc).alias(f"h{i}") for i in range(p)],
-        F.sum(yc * yc).alias("yy"),
-    ).first()
-    xtx = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            xtx[i, j] = xtx[j, i] = cross[f"g{i}_{j}"]
-    xty = np.array([cross[f"h{i}"] for i in range(p)])
-    w = bayesian_ridge(n, xtx, xty, float(cross["yy"]))
+    xm, ym = mean[:p], float(mean[p])
+    w = bayesian_ridge(n, centred[:p, :p], centred[:p, p], float(centred[p, p]))
     prediction = F.lit(ym - float(np.dot(w, xm)))
     for c, wi in zip(predictors, w):
         prediction = prediction + F.lit(float(wi)) * F.col(c)
