@@ -224,35 +224,43 @@ def drop_duplicates_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning job end to end, exported unclipped with copies kept.
 
-    Reports missing values before filling, then writes the twelve columns as CSV to a fresh
-    folder under the checkpoint root and returns the rows read back from it.
+    Writes the missing-value report of the raw rows (``missing``, ``complete_cases``) before
+    filling, then the twelve columns as CSV (``rows``), all in one fresh folder under the
+    checkpoint root, and returns the rows read back from the export.
     """
     manifest = tables.manifest(spark, data_dir)
     weather = tables.ship_weather(spark, data_dir)
-    missing_percent(manifest, ANALYSIS_COLUMNS).collect()
-    complete_case_rate(manifest, ANALYSIS_COLUMNS).collect()
+    folder = new_scratch_path(spark, "clean-export")
+    write_report(missing_percent(manifest, ANALYSIS_COLUMNS), f"{folder}/missing")
+    write_report(complete_case_rate(manifest, ANALYSIS_COLUMNS), f"{folder}/complete_cases")
     out = export_rows(clean(manifest), weather)
-    return export_csv(out, new_scratch_path(spark, "clean-export"))
+    return export_csv(out, f"{folder}/rows")
 
 
 def clean_export_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning job with clipping and deduplication before banding, joining and export.
 
-    Reports the duplicate count before dropping, and the fences and post-clip summary.
+    Writes the duplicate count before dropping (``duplicates``), the fences (``fences``) and
+    the post-clip summary (``clipped_summary``) next to the exported rows (``rows``).
     """
+    from shipshape.operators.clean import count_duplicates
     from shipshape.operators.profile import describe
 
     manifest = tables.manifest(spark, data_dir)
     weather = tables.ship_weather(spark, data_dir)
+    folder = new_scratch_path(spark, "clean-export-strict")
     run = clean(manifest, winsorize_outliers=True)
-    from shipshape.operators.clean import count_duplicates
-
-    count_duplicates(run.rows, ANALYSIS_COLUMNS).collect()
-    fences_frame(spark, run.fences).collect()
-    describe(run.rows, OUTLIER_COLUMNS).collect()
+    write_report(count_duplicates(run.rows, ANALYSIS_COLUMNS), f"{folder}/duplicates")
+    write_report(fences_frame(spark, run.fences), f"{folder}/fences")
+    write_report(describe(run.rows, OUTLIER_COLUMNS), f"{folder}/clipped_summary")
     run.rows = drop_duplicates(run.rows, ANALYSIS_COLUMNS, "PassengerId")
     out = export_rows(run, weather)
-    return export_csv(out, new_scratch_path(spark, "clean-export-strict"))
+    return export_csv(out, f"{folder}/rows")
+
+
+def write_report(report: DataFrame, path: str) -> None:
+    """Write a small report table (one row per column or statistic) as one CSV file."""
+    csv_sink(report.coalesce(1), path)
 
 
 def survival_by_class_sex(spark: SparkSession, data_dir: str) -> DataFrame:
