@@ -299,3 +299,44 @@ SELECT Pclass, count(*) AS n, count(*) FILTER (WHERE Age IS NULL) AS n_missing,
   100.0 * count(*) FILTER (WHERE Age IS NULL) / count(*) AS pct_missing
 FROM manifest WHERE Pclass IS NOT NULL GROUP BY Pclass
 """
+
+DESIGN_MATRIX_TRAIN_ONLY = """
+WITH l AS (SELECT *, row_number() OVER () AS rid FROM manifest WHERE Survived IS NOT NULL),
+t AS (SELECT count(*) AS n, (count(*) + 4) // 5 AS t FROM l),
+k AS (SELECT Survived, count(*) AS nc FROM l GROUP BY Survived),
+b AS (SELECT k.Survived, (t.t * k.nc) // t.n AS base, (t.t * k.nc) % t.n AS rem, t.t FROM k, t),
+r0 AS (SELECT *, row_number() OVER (ORDER BY rem DESC, Survived) AS rk, t - sum(base) OVER () AS extra FROM b),
+q AS (SELECT Survived, base + CASE WHEN rk <= extra THEN 1 ELSE 0 END AS quota FROM r0),
+o AS (SELECT l.*, row_number() OVER (PARTITION BY l.Survived
+        ORDER BY md5('42:' || CAST(l.PassengerId AS VARCHAR)), l.rid) AS pos FROM l),
+s AS (SELECT o.*, o.pos <= q.quota AS is_test FROM o JOIN q USING (Survived)),
+tr AS (SELECT * FROM s WHERE NOT is_test),
+ms AS (SELECT Sex AS v FROM tr WHERE Sex IS NOT NULL GROUP BY Sex ORDER BY count(*) DESC, Sex LIMIT 1),
+me AS (SELECT Embarked AS v FROM tr WHERE Embarked IS NOT NULL GROUP BY Embarked
+       ORDER BY count(*) DESC, Embarked LIMIT 1),
+f AS (SELECT PassengerId, Survived, is_test,
+        coalesce(CAST(Pclass AS DOUBLE), (SELECT quantile_cont(Pclass, 0.5) FROM tr)) AS Pclass,
+        coalesce(Age, (SELECT quantile_cont(Age, 0.5) FROM tr)) AS Age,
+        coalesce(CAST(SibSp AS DOUBLE), (SELECT quantile_cont(SibSp, 0.5) FROM tr)) AS SibSp,
+        coalesce(CAST(Parch AS DOUBLE), (SELECT quantile_cont(Parch, 0.5) FROM tr)) AS Parch,
+        coalesce(Fare, (SELECT quantile_cont(Fare, 0.5) FROM tr)) AS Fare,
+        coalesce(Sex, (SELECT v FROM ms)) AS Sex, coalesce(Embarked, (SELECT v FROM me)) AS Embarked
+      FROM s),
+lv AS (SELECT DISTINCT 'Sex' AS column_name, Sex AS level FROM f WHERE NOT is_test
+       UNION SELECT DISTINCT 'Embarked', Embarked FROM f WHERE NOT is_test),
+r AS (SELECT column_name, level, row_number() OVER (PARTITION BY column_name ORDER BY level) AS rn FROM lv),
+kept AS (SELECT column_name, level, column_name || '_' || level AS term,
+           CASE WHEN column_name = 'Sex' THEN 6 + rn - 2
+                ELSE 6 + (SELECT count(*) - 1 FROM r WHERE column_name = 'Sex') + rn - 2 END AS position
+         FROM r WHERE rn > 1)
+SELECT PassengerId, Survived, 'const' AS term, 0 AS position, 1.0 AS value FROM f
+UNION ALL SELECT PassengerId, Survived, 'Pclass', 1, Pclass FROM f
+UNION ALL SELECT PassengerId, Survived, 'Age', 2, Age FROM f
+UNION ALL SELECT PassengerId, Survived, 'SibSp', 3, SibSp FROM f
+UNION ALL SELECT PassengerId, Survived, 'Parch', 4, Parch FROM f
+UNION ALL SELECT PassengerId, Survived, 'Fare', 5, Fare FROM f
+UNION ALL SELECT f.PassengerId, f.Survived, k.term, k.position,
+  CASE WHEN (k.column_name = 'Sex' AND f.Sex = k.level) OR (k.column_name = 'Embarked' AND f.Embarked = k.level)
+       THEN 1.0 ELSE 0.0 END
+FROM f CROSS JOIN kept k
+"""

@@ -32,6 +32,7 @@ CASES = [
     (modelling.stratified_split_query, ref.STRATIFIED_SPLIT),
     (modelling.one_hot_encode, ref.ONE_HOT_ENCODE),
     (modelling.design_matrix, ref.DESIGN_MATRIX),
+    (modelling.design_matrix_train_only, ref.DESIGN_MATRIX_TRAIN_ONLY),
     (modelling.load_model_input, ref.LOAD_MODEL_INPUT),
     (modelling.csv_parse_quality, ref.CSV_PARSE_QUALITY),
 ]
