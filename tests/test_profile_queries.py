@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import compare_with_sql
-from shipshape.plans import fares, modelling, profiling
+from shipshape.plans import fares, modelling, profiling, validity
 from shipshape.plans import reference_sql_profiles as ref
 
 CASES = [
@@ -29,6 +29,7 @@ CASES = [
     (profiling.impute_group_median, ref.IMPUTE_GROUP_MEDIAN),
     (profiling.age_missing_by_class, ref.AGE_MISSING_BY_CLASS),
     (fares.log_fare_by_class, fares.LOG_FARE_BY_CLASS_SQL),
+    (validity.null_impossible_values, validity.NULL_IMPOSSIBLE_VALUES_SQL),
     (modelling.stratified_split_query, ref.STRATIFIED_SPLIT),
     (modelling.one_hot_encode, ref.ONE_HOT_ENCODE),
     (modelling.design_matrix, ref.DESIGN_MATRIX),
