@@ -24,7 +24,9 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import Correlation, Summarizer
+from pyspark.ml.stat import Summarizer
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,15 +98,14 @@ def _row_terms(df: DataFrame, beta: np.ndarray, columns: list[str], link: str) -
     )
 
 
-def _gram_from_vectors(vectors: DataFrame, column: str, n: int, mean, variance) -> np.ndarray:
-    """XᵀX from MLlib's BLAS correlation pass and the vectors' count, mean and variance."""
-    p = len(mean)
-    sd = np.sqrt(np.clip(variance, 0.0, None))
-    cov = np.zeros((p, p))
-    if n > 1:
-        corr = np.nan_to_num(Correlation.corr(vectors, column).first()[0].toArray(), nan=0.0)
-        cov = corr * np.outer(sd, sd)
-    return (n - 1) * cov + n * np.outer(mean, mean)
+def _gramian(vectors: DataFrame, column: str) -> np.ndarray:
+    """XᵀX of a vector column: one tree aggregation of BLAS rank-one updates on the executors.
+
+    The vectors are handed to MLlib's distributed row matrix inside the JVM, so no row passes
+    through Python.
+    """
+    rows = MLUtils.convertVectorColumnsFromML(vectors.select(column), column)
+    return RowMatrix(rows).computeGramianMatrix().toArray()
 
 
 @dataclass
@@ -140,14 +141,11 @@ def _step_statistics(rows: DataFrame, columns: list[str]) -> StepStatistics:
             F.sum("__label").alias("n1"),
             F.sum("__ll").alias("ll"),
             Summarizer.sum(F.col("__gv")).alias("g"),
-            Summarizer.metrics("mean", "variance").summary(F.col("__hv")).alias("h"),
         ).first()
         n = int(row["n"])
         if n == 0:
             raise ValueError("no training rows to fit")
-        info = _gram_from_vectors(
-            parts.select("__hv"), "__hv", n, row["h"]["mean"].toArray(), row["h"]["variance"].toArray()
-        )
+        info = _gramian(parts, "__hv")
     finally:
         parts.unpersist()
     return StepStatistics(n, float(row["n1"] or 0.0), float(row["ll"]), row["g"].toArray(), info)
@@ -162,9 +160,7 @@ def check_full_rank(df: DataFrame, columns: list[str], names: list[str] | None =
     vectors = VectorAssembler(inputCols=columns, outputCol="__x", handleInvalid="keep").transform(
         df.select(*columns)
     ).select("__x")
-    m = vectors.select(Summarizer.metrics("count", "mean", "variance").summary(F.col("__x")).alias("s")).first()["s"]
-    n = int(m["count"])
-    _require_full_rank(_gram_from_vectors(vectors, "__x", n, m["mean"].toArray(), m["variance"].toArray()), names)
+    _require_full_rank(_gramian(vectors, "__x"), names)
 
 
 def _require_full_rank(g: np.ndarray, names: list[str]) -> None:
