@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shipshape.functions.text import typo_corrector
 from shipshape.operators.quantiles import exact_quantiles
@@ -186,23 +187,55 @@ def winsorize_iqr(df: DataFrame, columns: list[str]) -> DataFrame:
     return winsorize(df, iqr_fences(df, columns))
 
 
-def drop_duplicates(df: DataFrame, compare: list[str], key: str) -> DataFrame:
+def _fixed_width(dt) -> bool:
+    return isinstance(
+        dt, (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+    ) and not isinstance(dt, T.DecimalType)
+
+
+def drop_duplicates(
+    df: DataFrame, compare: list[str], key: str, max_codes: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
     """One row per distinct tuple of ``compare``: the row with the smallest ``key``.
 
-    NULL equals NULL and 0.0 equals −0.0. Columns outside ``compare`` come from the kept row.
-    The aggregation combines map-side, so a tuple shared by a third of all rows is reduced to
-    one candidate per partition before the shuffle.
+    NULL equals NULL and 0.0 equals −0.0. Columns outside ``compare`` come from the kept row
+    (rows sharing the smallest key are taken to be copies). The aggregation combines map-side,
+    so a tuple shared by a third of all rows is reduced to one candidate per partition before
+    the shuffle.
+
+    To keep the aggregation hash-based, every carried column must have a fixed-width type.
+    Text columns are replaced by integer codes first: their distinct values (one column read,
+    combined map-side) are checkpointed, numbered and joined by broadcast, then decoded the
+    same way after the aggregation. A text column with more than ``max_codes`` distinct values
+    is carried as it is, which makes Spark fall back to a sort-based aggregation.
     """
     rest = [c for c in df.columns if c not in compare]
     if key not in rest:
         raise ValueError(f"key column {key!r} must not be compared")
+    types = {f.name: f.dataType for f in df.schema.fields}
     others = [c for c in rest if c != key]
-    kept = F.min(F.struct(F.col(key), *[F.col(c) for c in others])).alias("__kept")
-    return (
-        df.groupBy(*compare)
-        .agg(kept)
-        .select(*[F.col(f"__kept.{c}").alias(c) if c in rest else F.col(c) for c in df.columns])
+    dictionaries = {}
+    for c in others:
+        if _fixed_width(types[c]):
+            continue
+        values = materialize(df.select(c).where(F.col(c).isNotNull()).distinct())
+        if values.count() > max_codes:
+            continue
+        dictionaries[c] = materialize(values.withColumn(f"__code_{c}", F.monotonically_increasing_id()))
+    encoded = df
+    for c, codes in dictionaries.items():
+        encoded = encoded.join(F.broadcast(codes), c, "left").drop(c)
+    carried = {c: (f"__code_{c}" if c in dictionaries else c) for c in others}
+    kept = (
+        encoded.groupBy(*compare)
+        .agg(
+            F.min(key).alias(key),
+            *[F.min_by(F.col(src), F.col(key)).alias(src) for src in carried.values()],
+        )
     )
+    for c, codes in dictionaries.items():
+        kept = kept.join(F.broadcast(codes), f"__code_{c}", "left").drop(f"__code_{c}")
+    return kept.select(*df.columns)
 
 
 def count_duplicates(df: DataFrame, compare: list[str]) -> DataFrame:

@@ -25,3 +25,7 @@ def test_deduplication_keeps_smallest_key_whatever_the_order(spark):
     df = spark.createDataFrame(rows, "PassengerId long, Survived double, Barco string")
     out = {r.Survived: (r.PassengerId, r.Barco) for r in drop_duplicates(df.repartition(7), ["Survived"], "PassengerId").collect()}
     assert out == {0.0: (0, "ship0"), 1.0: (1, "ship1")}
+    # Without room for a dictionary the text column is carried as it is; same rows.
+    uncoded = drop_duplicates(df.repartition(7), ["Survived"], "PassengerId", max_codes=0)
+    assert {r.Survived: (r.PassengerId, r.Barco) for r in uncoded.collect()} == out
+    assert uncoded.columns == df.columns
