@@ -107,7 +107,7 @@ def fit_perplexity(trusted: DataFrame, text_col: str = "text") -> np.ndarray:
         ends = orders[0].select((F.col("code") % SYMBOLS**order).alias("code"))
         orders.insert(0, materialize(ends.groupBy("code").agg(F.count("*").alias("count"))))
 
-    lower = np.full(1, 1 / SYMBOLS)
+    lower = np.full(1, 1 / SYMBOLS, np.float32)
     for order, counts in enumerate(orders, 1):
         once, twice, more = _discounts(counts)
         discount = F.when(F.col("count") == 1, once).when(F.col("count") == 2, twice).otherwise(more)
@@ -119,13 +119,15 @@ def fit_perplexity(trusted: DataFrame, text_col: str = "text") -> np.ndarray:
             (F.col("given") / F.col("total")).alias("left"),
         ).toPandas()
         # An unseen context leaves everything to the lower order.
-        left = np.ones(SYMBOLS ** (order - 1))
+        left = np.ones(SYMBOLS ** (order - 1), np.float32)
         left[shares["context"]] = shares["left"]
-        probability = (left.reshape(-1, len(lower) // SYMBOLS or 1, 1) * lower.reshape(1, -1, SYMBOLS if order > 1 else 1))
-        probability = np.broadcast_to(probability, (*probability.shape[:2], SYMBOLS)).reshape(-1).copy()
+        # Over (what the lower order ignores, its context, the symbol); order 1 falls back to even odds.
+        probability = np.empty((len(left) * SYMBOLS // max(len(lower), SYMBOLS), max(len(lower) // SYMBOLS, 1), SYMBOLS), np.float32)
+        np.multiply(left.reshape(*probability.shape[:2], 1), lower.reshape(1, probability.shape[1], -1), out=probability)
+        probability = probability.reshape(-1)
         probability[shares["code"]] += shares["own"]
         lower = probability
-    return np.log(lower).astype(np.float32)
+    return np.log(lower, out=lower)
 
 
 def surprise(column: Column, log_probability: np.ndarray) -> Column:
