@@ -17,6 +17,9 @@ ARROW_TYPES = {
     "array<bigint>": pa.list_(pa.int64()),
 }
 
+#: Rows whose texts and results a Python worker holds as objects at one time.
+ROWS_AT_ONCE = 1000
+
 
 def utf8(column: Column) -> Column:
     """The column's text as UTF-8 bytes; missing text counts as empty."""
@@ -35,12 +38,13 @@ def map_texts(
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for batch in batches:
-            rows = [function(text) for text in batch.to_pylist()]
-            values = zip(*rows) if rows else ([] for _ in fields)
-            yield pa.StructArray.from_arrays(
-                [pa.array(list(v), ARROW_TYPES[t]) for v, t in zip(values, fields.values())],
-                names=list(fields),
-            )
+            for start in range(0, max(len(batch), 1), ROWS_AT_ONCE):
+                rows = [function(text) for text in batch.slice(start, ROWS_AT_ONCE).to_pylist()]
+                values = zip(*rows) if rows else ([] for _ in fields)
+                yield pa.StructArray.from_arrays(
+                    [pa.array(list(v), ARROW_TYPES[t]) for v, t in zip(values, fields.values())],
+                    names=list(fields),
+                )
 
     ddl = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
     return F.arrow_udf(run, f"struct<{ddl}>")(utf8(column))
