@@ -96,59 +96,85 @@ def _discounts(counts: DataFrame) -> list[float]:
     return [min(max(i + 1 - (i + 2) * y * n[i + 1] / n[i], 0.05), i + 0.95) for i in range(3)]
 
 
-def fit_perplexity(trusted: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Natural log-probability of every n-gram's last symbol, given the others; by code.
+@dataclass
+class Shares:
+    """What one order's n-grams have of their context, and what contexts leave to the lower order."""
+
+    codes: np.ndarray
+    own: np.ndarray
+    contexts: np.ndarray
+    left: np.ndarray
 
-    The lower orders count in how many different n-grams a sequence is the end. Without text all
-    symbols are equally likely.
+
+def fit_perplexity(trusted: DataFrame, text_col: str = "text") -> list[Shares]:
+    """The model's shares for every order, from the lowest.
+
+    The lower orders count in how many different n-grams a sequence is the end. Only n-grams that
+    the text has are listed, which keeps what is sent to the tasks small.
     """
     orders = [materialize(count_ngrams(trusted, text_col))]
     for order in range(ORDER - 1, 0, -1):
         ends = orders[0].select((F.col("code") % SYMBOLS**order).alias("code"))
         orders.insert(0, materialize(ends.groupBy("code").agg(F.count("*").alias("count"))))
 
-    lower = np.full(1, 1 / SYMBOLS, np.float32)
-    for order, counts in enumerate(orders, 1):
+    model = []
+    for counts in orders:
         once, twice, more = _discounts(counts)
         discount = F.when(F.col("count") == 1, once).when(F.col("count") == 2, twice).otherwise(more)
         with_context = counts.withColumn("context", F.shiftright("code", BITS)).withColumn("discount", discount)
         totals = with_context.groupBy("context").agg(F.sum("count").alias("total"), F.sum("discount").alias("given"))
         shares = with_context.join(totals, "context").select(
-            "code", "context",
-            ((F.col("count") - F.col("discount")) / F.col("total")).alias("own"),
-            (F.col("given") / F.col("total")).alias("left"),
+            F.col("code").cast("int"), F.col("context").cast("int"),
+            ((F.col("count") - F.col("discount")) / F.col("total")).cast("float").alias("own"),
+            (F.col("given") / F.col("total")).cast("float").alias("left"),
         ).toPandas()
+        contexts = shares.drop_duplicates("context")
+        columns = (shares["code"], shares["own"], contexts["context"], contexts["left"])
+        model.append(Shares(*(c.to_numpy().copy() for c in columns)))
+    return model
+
+
+def log_probabilities(model: list[Shares]) -> np.ndarray:
+    """Natural log-probability of every n-gram's last symbol, given the others; by code.
+
+    Without text all symbols are equally likely.
+    """
+    lower = np.full(SYMBOLS, 1 / SYMBOLS, np.float32)
+    for order, shares in enumerate(model, 1):
         # An unseen context leaves everything to the lower order.
         left = np.ones(SYMBOLS ** (order - 1), np.float32)
-        left[shares["context"]] = shares["left"]
-        # Over (what the lower order ignores, its context, the symbol); order 1 falls back to even odds.
-        probability = np.empty((len(left) * SYMBOLS // max(len(lower), SYMBOLS), max(len(lower) // SYMBOLS, 1), SYMBOLS), np.float32)
-        np.multiply(left.reshape(*probability.shape[:2], 1), lower.reshape(1, probability.shape[1], -1), out=probability)
-        probability = probability.reshape(-1)
-        probability[shares["code"]] += shares["own"]
+        left[shares.contexts] = shares.left
+        known = len(lower) // SYMBOLS
+        probability = (left.reshape(-1, known, 1) * lower.reshape(1, known, SYMBOLS)).reshape(-1)
+        probability[shares.codes] += shares.own
         lower = probability
     return np.log(lower, out=lower)
 
 
-def surprise(column: Column, log_probability: np.ndarray) -> Column:
+def surprise(column: Column, model: list[Shares]) -> Column:
     """Struct of ``chars`` and ``nats``, the negative log-probability of each text."""
 
-    def score(text: bytes) -> tuple:
-        codes = ngram_codes(text)
-        return len(codes), -float(log_probability[codes].sum(dtype=np.float64))
+    def prepare():
+        log_probability = log_probabilities(model)
+
+        def score(text: bytes) -> tuple:
+            codes = ngram_codes(text)
+            return len(codes), -float(log_probability[codes].sum(dtype=np.float64))
+
+        return score
 
-    return map_texts(column, lambda: score, {"chars": "bigint", "nats": "double"})
+    return map_texts(column, prepare, {"chars": "bigint", "nats": "double"})
 
 
 @dataclass
 class QualityModel:
-    """Log-probabilities by n-gram, and what is usual and still acceptable in each language.
+    """The n-gram model, and what is usual and still acceptable in each language.
 
     ``limits`` has a row (lang, usual, highest) for each language with enough trusted texts;
     ``usual`` and ``highest`` hold for all others, and are None if there is no trusted text.
     """
 
-    log_probability: np.ndarray
+    ngrams: list[Shares]
     limits: DataFrame
     usual: float | None
     highest: float | None
@@ -170,8 +196,8 @@ def fit_quality(
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     ids = trusted_ids.select(F.col(id_col).alias("id")).where("id IS NOT NULL").distinct()
     trusted = join_small(rows, ids, "id", "left_semi")
-    log_probability = fit_perplexity(trusted)
-    scored = stored(trusted.select("lang", surprise(F.col("text"), log_probability).alias("s")), "trusted-texts")
+    ngrams = fit_perplexity(trusted)
+    scored = stored(trusted.select("lang", surprise(F.col("text"), ngrams).alias("s")), "trusted-texts")
     scored = scored.select("lang", "s.*").where("chars > 0")
 
     rate, enough = F.col("nats") / F.col("chars"), F.count("*") >= MIN_TRUSTED
@@ -184,7 +210,7 @@ def fit_quality(
         .groupBy("lang").agg(F.first("usual").alias("usual"), limit.alias("highest"))
     )
     anywhere = scored.withColumn("usual", F.lit(usual_anywhere).cast("double")).agg(limit).first()[0]
-    return QualityModel(log_probability, materialize(limits), usual_anywhere, anywhere)
+    return QualityModel(ngrams, materialize(limits), usual_anywhere, anywhere)
 
 
 def judge_quality(df: DataFrame, model: QualityModel, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -196,7 +222,7 @@ def judge_quality(df: DataFrame, model: QualityModel, text_col: str = "text", la
     ``quality`` is replaced.
     """
     limits = model.limits.select(F.col("lang").alias("_lang"), F.col("usual").alias("_usual"), F.col("highest").alias("_highest"))
-    scored = df.withColumn("quality", surprise(F.col(text_col), model.log_probability)).withColumn("_lang", F.col(lang_col))
+    scored = df.withColumn("quality", surprise(F.col(text_col), model.ngrams)).withColumn("_lang", F.col(lang_col))
     joined = join_small(scored, limits, "_lang", "left")
     chars, nats = F.col("quality.chars"), F.col("quality.nats")
     usual = F.coalesce("_usual", F.lit(model.usual).cast("double"))
