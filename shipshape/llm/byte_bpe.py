@@ -39,7 +39,7 @@ _STRETCH = re.compile(
 _ONE_PIECE = re.compile(_WORD)
 
 #: Encoded stretches that a task remembers, and the longest that it does.
-MEMORY = 400_000
+MEMORY = 300_000
 LONGEST_REMEMBERED = 64
 
 

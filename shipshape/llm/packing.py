@@ -12,7 +12,7 @@ than ``POOL`` waiting pieces. It leaves at most a few sequences partly filled at
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipshape.llm.byte_bpe import Encoder
-from shipshape.llm.texts import utf8
+from shipshape.llm.texts import ROWS_AT_ONCE, utf8
 
 #: Pieces that wait for a place before a task closes sequences.
 POOL = 2048
@@ -45,13 +45,17 @@ class Limits:
 
 @dataclass
 class Piece:
-    """Tokens ``start`` to ``start + length`` of an example; the first ``prompt`` bear no loss."""
+    """Tokens ``start`` to ``start + length`` of an example; the first ``prompt`` bear no loss.
+
+    ``ids`` holds the example's packed ids from token ``origin`` on.
+    """
 
     key: object
     ids: bytes
     start: int
     length: int
     prompt: int
+    origin: int = 0
 
     @property
     def loss(self) -> int:
@@ -60,10 +64,18 @@ class Piece:
     def cut(self, length: int) -> tuple[Piece, Piece]:
         rest = self.length - length
         return (
-            Piece(self.key, self.ids, self.start, length, self.prompt),
-            Piece(self.key, self.ids, self.start + length, rest, self.prompt),
+            replace(self, length=length),
+            replace(self, start=self.start + length, length=rest),
         )
 
+    def own_ids(self) -> bytes:
+        first = 4 * (self.start - self.origin)
+        return self.ids[first : first + 4 * self.length]
+
+    def alone(self) -> Piece:
+        """The piece without the rest of its example, to keep for a while."""
+        return replace(self, ids=self.own_ids(), origin=self.start)
+
     def fitting(self, tokens: int, loss: int) -> int:
         """The most leading tokens that keep to both limits."""
         unpaid = max(0, self.prompt - self.start)
@@ -87,11 +99,11 @@ class Packer:
             if size == self.limits.tokens:
                 yield from self.place([head])
             else:
-                self.waiting.append(head)
+                self.waiting.append(head.alone())
         if not self.cut and (piece.length > self.limits.tokens or piece.loss > self.limits.loss_tokens):
             raise ValueError(f"example {piece.key!r} exceeds a sequence's limits and must not be cut")
         if piece.length:
-            self.waiting.append(piece)
+            self.waiting.append(piece.alone())
         if len(self.waiting) >= POOL:
             yield from self.fill(POOL // 4)
 
@@ -168,21 +180,23 @@ def pack(
 
         def rows(placed: list[tuple[Piece, int, int]]) -> pa.RecordBatch:
             columns = zip(*(
-                (p.key[0], p.start, p.length, p.loss, p.ids[4 * p.start : 4 * (p.start + p.length)], p.key[1], sequence, offset)
+                (p.key[0], p.start, p.length, p.loss, p.own_ids(), p.key[1], sequence, offset)
                 for p, sequence, offset in placed
             ))
             kinds = [key_arrow, pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
         for batch in batches:
-            key_arrow, placed = batch.schema.field("_key").type, []
-            for key, before, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                lead = encoder.ids(before)
-                ids = lead + encoder.ids(text) + end
-                length = len(ids) // 4
-                placed += packer.add(Piece((key, length), ids, 0, length, len(lead) // 4))
-            if placed:
-                yield rows(placed)
+            key_arrow = batch.schema.field("_key").type
+            for first in range(0, len(batch), ROWS_AT_ONCE):
+                placed = []
+                for key, before, text in zip(*(c.to_pylist() for c in batch.slice(first, ROWS_AT_ONCE).columns)):
+                    lead = encoder.ids(before)
+                    ids = lead + encoder.ids(text) + end
+                    length = len(ids) // 4
+                    placed += packer.add(Piece((key, length), ids, 0, length, len(lead) // 4))
+                if placed:
+                    yield rows(placed)
         if placed := list(packer.fill(0)):
             yield rows(placed)
 

@@ -18,7 +18,7 @@ ARROW_TYPES = {
 }
 
 #: Rows whose texts and results a Python worker holds as objects at one time.
-ROWS_AT_ONCE = 1000
+ROWS_AT_ONCE = 500
 
 
 def utf8(column: Column) -> Column:
