@@ -8,11 +8,12 @@ sketches of two texts alone tell how many shingles they share.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipshape.llm.simhash import shingle_hashes
-from shipshape.llm.texts import map_texts
+from shipshape.llm.texts import ROWS_AT_ONCE, utf8
 
 #: Hashes kept of a text; estimated shares have a standard error of about 1 / (2 sqrt(SIZE)).
 SIZE = 64
@@ -21,22 +22,29 @@ WIDTH = 5
 HASH_RANGE = float(1 << 63)
 
 
+def smallest_hashes(text: bytes, width: int, size: int) -> np.ndarray:
+    hashes = shingle_hashes(text, width) >> np.uint64(1)
+    if len(hashes) > 4 * size:
+        few = np.unique(hashes[hashes <= np.partition(hashes, 2 * size)[2 * size]])
+        if len(few) >= size:
+            return few[:size].astype(np.int64)
+    return np.unique(hashes)[:size].astype(np.int64)
+
+
 def fingerprint(column: Column, width: int = WIDTH, size: int = SIZE) -> Column:
     """The sketch of each text: its smallest distinct shingle hashes, ascending.
 
-    Missing texts and texts without words have an empty sketch.
+    Missing texts and texts without words have an empty sketch. Several such columns of one
+    projection are computed together, in one Python worker a task.
     """
 
-    def bottom(text: bytes) -> tuple:
-        hashes = shingle_hashes(text, width) >> np.uint64(1)
-        if len(hashes) > 4 * size:
-            hashes = hashes[hashes <= np.partition(hashes, 4 * size - 1)[4 * size - 1]]
-        smallest = np.unique(hashes)[:size]
-        if len(smallest) < size and len(hashes) >= 4 * size:
-            smallest = np.unique(shingle_hashes(text, width) >> np.uint64(1))[:size]
-        return (smallest.astype(np.int64),)
+    def sketch(texts: pa.Array) -> pa.Array:
+        rows = []
+        for start in range(0, len(texts), ROWS_AT_ONCE):
+            rows += [smallest_hashes(t, width, size) for t in texts.slice(start, ROWS_AT_ONCE).to_pylist()]
+        return pa.array(rows, pa.list_(pa.int64()))
 
-    return map_texts(column, lambda: bottom, {"hashes": "array<bigint>"})["hashes"]
+    return F.arrow_udf(sketch, "array<bigint>")(utf8(column))
 
 
 def merge_fingerprints(df: DataFrame, key_cols: list[str], sketch_col: str, size: int = SIZE) -> DataFrame:
