@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipshape.operators.quantiles import exact_median
+from shipshape.operators.quantiles import exact_median, group_quantiles
 from shipshape.session import materialize
 
 
@@ -46,19 +46,8 @@ def impute_median(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def group_medians(df: DataFrame, column: str, group: str) -> DataFrame:
-    """(group, median): exact interpolated median of ``column`` within each non-null group.
-
-    Rows are first counted per (group, value) with map-side combining, then each group's
-    ``percentile`` runs over its value histogram, so a group's task holds its distinct values,
-    never its rows.
-    """
-    x = F.col(column).cast("double")
-    hist = (
-        df.where(F.col(group).isNotNull() & x.isNotNull() & ~F.isnan(x))
-        .groupBy(group, x.alias("__v"))
-        .agg(F.count(F.lit(1)).alias("__n"))
-    )
-    return hist.groupBy(group).agg(F.percentile("__v", 0.5, F.col("__n")).alias("median"))
+    """(group, median): exact interpolated median of ``column`` within each non-null group."""
+    return group_quantiles(df, F.col(column), group, [0.5]).select(group, F.col("q")[0].alias("median"))
 
 
 def impute_group_median(df: DataFrame, column: str, group: str) -> DataFrame:

@@ -4,27 +4,18 @@ Exact quantiles use linear interpolation between order statistics: with sorted v
 x0..x(n-1) and h = p(n-1), the quantile is x⌊h⌋ + (h - ⌊h⌋)(x⌊h⌋+1 - x⌊h⌋). The quartiles of
 1, 2, 3, 10 are 1.75, 2.5 and 4.75 (``percentile_approx`` and ``summary()`` give 1, 2, 3).
 
-Spark's ``percentile`` merges every distinct value of a group into one task. To keep that
-bounded, values are first counted per distinct value (map-side combined, so a hot value costs
-nothing), and the exact aggregate runs over that histogram with the counts as frequencies. A
-column whose distinct values exceed ``max_distinct`` is instead narrowed down: approximate
-quantiles bracket each wanted order statistic, rows below a bracket are counted, and the search
-repeats inside the bracket until it holds few enough rows to rank exactly.
+Values are first counted per distinct value, with map-side combining, so a value that fills most
+rows costs nothing. The counts are then range-partitioned by value. Their sums per partition tell
+which partition holds a wanted rank, and only there are values ranked. The same steps serve any
+number of rows, distinct values and groups, and no task holds a whole column or group.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shipshape.session import persist
-
-# Largest number of distinct values of one column merged in a single task.
-DEFAULT_MAX_DISTINCT = 2_000_000
-# Accuracy of the approximate quantiles that bracket an order statistic (rank error n/accuracy).
-BRACKET_ACCURACY = 10_000
+from shipshape.session import materialize
 
 
 def long_values(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -46,176 +37,64 @@ def value_histogram(df: DataFrame, columns: list[str]) -> DataFrame:
     return long_values(df, columns).groupBy("name", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _interpolate(lo: float, hi: float, frac: float) -> float:
-    return lo + frac * (hi - lo) if frac else lo
-
-
-def _needed_ranks(n: int, probs: list[float]) -> dict[float, tuple[int, int, float]]:
-    out = {}
-    for p in probs:
-        h = p * (n - 1)
-        k = math.floor(h)
-        out[p] = (k, min(k + 1, n - 1), h - k)
-    return out
-
+def ranked_quantiles(hist: DataFrame, keys: list[str], probs: list[float]) -> DataFrame:
+    """(keys, q): exact interpolated quantiles per key from counts ``n`` of each ``value``."""
+    parts = materialize(hist.repartitionByRange(*keys, "value").withColumn("part", F.spark_partition_id()))
+    by_key = Window.partitionBy(*keys)
+    sums = (
+        parts.groupBy(*keys, "part").agg(F.sum("n").alias("here"))
+        .withColumn("total", F.sum("here").over(by_key))
+        .withColumn("before", F.sum("here").over(by_key.orderBy("part")) - F.col("here"))
+    )
+    place = [F.struct(F.lit(i).alias("i"), (F.lit(float(p)) * (F.col("total") - 1)).alias("h")) for i, p in enumerate(probs)]
+    wanted = (
+        sums.withColumn("p", F.explode(F.array(*place)))
+        .select(*keys, "part", "before", "here", "total", "p.i", F.floor("p.h").alias("k"), (F.col("p.h") - F.floor("p.h")).alias("share"))
+        .withColumn("rank", F.explode(F.array("k", F.least(F.col("k") + 1, F.col("total") - 1))))
+        .where((F.col("rank") >= F.col("before")) & (F.col("rank") < F.col("before") + F.col("here")))
+        .select(*keys, "part", "i", "share", (F.col("rank") - F.col("before")).alias("rank"))
+    )
+    running = F.sum("n").over(Window.partitionBy(*keys, "part").orderBy("value"))
+    ranked = parts.join(wanted.select(*keys, "part").distinct(), [*keys, "part"], "left_semi").withColumn("upto", running)
+    found = ranked.join(wanted, [*keys, "part"]).where("rank < upto AND rank >= upto - n")
+    low, high = F.min("value"), F.max("value")
+    value = F.when(F.first("share") > 0, low + F.first("share") * (high - low)).otherwise(low)
+    each = found.groupBy(*keys, "i").agg(value.alias("v"))
+    ordered = F.array_sort(F.collect_list(F.struct("i", "v")))
+    return each.groupBy(*keys).agg(F.transform(ordered, lambda x: x["v"]).alias("q"))
 
-def _ranked_values(values: DataFrame, n: int, ranks: set[int], max_rows: int) -> dict[int, float]:
-    """Values at the given 0-based ranks of one column, by bracket refinement.
 
-    ``values`` has one double column ``value`` without NULLs. Each round computes, in one pass,
-    approximate quantiles just below and above every unresolved rank inside its bracket and the
-    count of rows under each new bracket. A bracket holding at most ``max_rows`` rows is ranked
-    exactly from its per-value counts.
-    """
-    state = {r: [None, None, 0] for r in ranks}  # rank -> [low, high, rows below low]
-    found: dict[int, float] = {}
-    delta = 3.0 / BRACKET_ACCURACY
-    while len(found) < len(ranks):
-        open_ranks = [r for r in ranks if r not in found]
-
-        def inside(r):
-            lo, hi, _ = state[r]
-            cond = F.lit(True)
-            if lo is not None:
-                cond = cond & (F.col("value") >= lo)
-            if hi is not None:
-                cond = cond & (F.col("value") <= hi)
-            return cond
-
-        sizes = values.agg(
-            *[F.count_if(inside(r)).alias(f"m{r}") for r in open_ranks]
-        ).first()
-        small = [r for r in open_ranks if sizes[f"m{r}"] <= max_rows]
-        for r in small:
-            lo, hi, below = state[r]
-            counts = (
-                values.where(inside(r)).groupBy("value").count().orderBy("value").collect()
-            )
-            seen = below
-            for row in counts:
-                seen += row["count"]
-                if seen > r:
-                    found[r] = row["value"]
-                    break
-        big = [r for r in open_ranks if r not in found]
-        if not big:
-            break
-        aggs = []
-        for r in big:
-            lo, hi, below = state[r]
-            m = sizes[f"m{r}"]
-            f = (r - below + 0.5) / m
-            probs = [max(0.0, f - delta), min(1.0, f + delta)]
-            aggs.append(
-                F.percentile_approx(
-                    F.when(inside(r), F.col("value")), probs, BRACKET_ACCURACY
-                ).alias(f"q{r}")
-            )
-        bounds = values.agg(*aggs).first()
-        counts = values.agg(
-            *[
-                F.count_if(inside(r) & (F.col("value") < bounds[f"q{r}"][0])).alias(f"b{r}")
-                for r in big
-            ]
-            + [
-                F.count_if(
-                    (F.col("value") >= bounds[f"q{r}"][0]) & (F.col("value") <= bounds[f"q{r}"][1])
-                ).alias(f"i{r}")
-                for r in big
-            ]
-        ).first()
-        for r in big:
-            lo, hi = bounds[f"q{r}"]
-            below = state[r][2] + counts[f"b{r}"]
-            if below <= r < below + counts[f"i{r}"]:
-                state[r] = [lo, hi, below]
-            else:
-                # The sketch missed its error bound; keep the previous bracket and tighten the
-                # accuracy target by falling back to an exact ranking of that bracket.
-                max_rows = max(max_rows, sizes[f"m{r}"])
-    return found
-
-
-def exact_quantiles(
-    df: DataFrame,
-    columns: list[str],
-    probs: list[float],
-    max_distinct: int = DEFAULT_MAX_DISTINCT,
-) -> dict[str, list[float | None]]:
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict[str, list[float | None]]:
     """Exact interpolated quantiles of each column at each probability.
 
     Returns ``{column: [value per probability]}``; an all-NULL column gives NULLs. NULL and NaN
-    are ignored. Cost: one scan and one shuffle of the distinct values, then one small
-    aggregation; columns with more than ``max_distinct`` distinct values take a few extra scans
-    instead of concentrating their values in one task.
+    are ignored.
     """
     if not columns:
         return {}
-    hist = persist(value_histogram(df, columns))
-    try:
-        return histogram_quantiles(hist, df, columns, probs, max_distinct)
-    finally:
-        hist.unpersist()
-
-
-def histogram_quantiles(
-    hist: DataFrame,
-    df: DataFrame,
-    columns: list[str],
-    probs: list[float],
-    max_distinct: int = DEFAULT_MAX_DISTINCT,
-) -> dict[str, list[float | None]]:
-    """:func:`exact_quantiles` from an existing (name, value, n) histogram of ``df``.
+    return histogram_quantiles(value_histogram(df, columns), columns, probs)
 
-    ``df`` is scanned again only for columns with more than ``max_distinct`` distinct values.
-    """
-    sizes = {
-        r["name"]: (r["d"], r["n"])
-        for r in hist.groupBy("name")
-        .agg(F.count(F.lit(1)).alias("d"), F.sum("n").alias("n"))
-        .collect()
-    }
-    result: dict[str, list[float | None]] = {c: [None] * len(probs) for c in columns}
-    exact_cols = [c for c in columns if c in sizes and sizes[c][0] <= max_distinct]
-    if exact_cols:
-        rows = (
-            hist.where(F.col("name").isin(exact_cols))
-            .groupBy("name")
-            .agg(F.percentile("value", list(probs), F.col("n")).alias("q"))
-            .collect()
-        )
-        for r in rows:
-            result[r["name"]] = list(r["q"])
-    for c in columns:
-        if c not in sizes or c in exact_cols:
-            continue
-        n = sizes[c][1]
-        wanted = _needed_ranks(n, probs)
-        ranks = {k for k, _, _ in wanted.values()} | {k1 for _, k1, _ in wanted.values()}
-        values = long_values(df, [c]).select("value")
-        at = _ranked_values(values, n, ranks, max_distinct)
-        result[c] = [_interpolate(at[k], at[k1], frac) for k, k1, frac in wanted.values()]
-    return result
 
+def histogram_quantiles(hist: DataFrame, columns: list[str], probs: list[float]) -> dict[str, list[float | None]]:
+    """:func:`exact_quantiles` from an existing (name, value, n) histogram."""
+    found = {r["name"]: list(r["q"]) for r in ranked_quantiles(hist, ["name"], probs).collect()}
+    return {c: found.get(c, [None] * len(probs)) for c in columns}
 
-def group_quantiles(df: DataFrame, value: Column, group: str, probs: list[float]) -> DataFrame:
-    """(group, q): exact interpolated quantiles of ``value`` within each non-null group.
 
-    Rows are counted per (group, value) with map-side combining first, so each group's final
-    ``percentile`` merges its distinct values, never its rows.
-    """
+def group_quantiles(df: DataFrame, value: Column, group: str, probs: list[float]) -> DataFrame:
+    """(group, q): exact interpolated quantiles of ``value`` within each non-null group."""
     x = value.cast("double")
     hist = (
         df.where(F.col(group).isNotNull() & x.isNotNull() & ~F.isnan(x))
-        .groupBy(group, x.alias("__v"))
-        .agg(F.count(F.lit(1)).alias("__n"))
+        .groupBy(group, x.alias("value"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    return hist.groupBy(group).agg(F.percentile("__v", list(probs), F.col("__n")).alias("q"))
+    return ranked_quantiles(hist, [group], probs)
 
 
-def exact_median(df: DataFrame, columns: list[str], **kw) -> dict[str, float | None]:
+def exact_median(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
     """Exact interpolated median of each column."""
-    return {c: v[0] for c, v in exact_quantiles(df, columns, [0.5], **kw).items()}
+    return {c: v[0] for c, v in exact_quantiles(df, columns, [0.5]).items()}
 
 
 def approx_quantiles(

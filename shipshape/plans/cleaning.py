@@ -109,7 +109,7 @@ def fit_cleaning(rows: DataFrame) -> tuple[MedianFill, ModeFill, DataFrame]:
             "name", F.col("x").alias("value"), "n"
         )
         labels = counts.where(F.col("s").isNotNull()).select("name", F.col("s").alias("value"), "n")
-        medians = histogram_quantiles(numbers, rows, NUMERIC_COLUMNS, [0.5])
+        medians = histogram_quantiles(numbers, NUMERIC_COLUMNS, [0.5])
         modes = modes_from_counts(labels, CATEGORICAL_COLUMNS)
         mapping = materialize(
             typo_mapping_from_counts(

@@ -28,6 +28,7 @@ from shipshape.operators.metrics import confusion_matrix as confusion_table
 from shipshape.operators.metrics import roc_auc as auc_of
 from shipshape.operators.models import BinaryFit, fit_binary, predict
 from shipshape.plans import tables
+from shipshape.sources.tables import read_table
 from shipshape.session import materialize, new_scratch_path
 from shipshape.sources.csv import PASSENGER_TEXT_SCHEMA, parse_quality, validate_text_table
 
@@ -136,12 +137,13 @@ def _prepared(spark: SparkSession, data_dir: str, train_only: bool = False) -> P
 
 
 def detect_target_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    target = detect_target(tables.manifest(spark, data_dir))
+    """The outcome column among those that the stored manifest has."""
+    target = detect_target(read_table(spark, data_dir, "manifest"))
     return spark.createDataFrame([("manifest", target)], "table_name string, target string")
 
 
 def select_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = tables.manifest(spark, data_dir)
+    m = read_table(spark, data_dir, "manifest")
     spec = select_features(m, detect_target(m))
     rows = [(c, kind, i) for i, (c, kind) in enumerate(spec.ordered)]
     return spark.createDataFrame(rows, "feature string, kind string, position int")

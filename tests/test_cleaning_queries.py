@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import compare_with_sql
+from sql_comparison import compare_with_sql
 from shipshape.plans import cleaning
 from shipshape.plans import reference_sql as ref
 

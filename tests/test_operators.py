@@ -96,17 +96,15 @@ def test_quartiles_interpolate(spark):
     assert exact_quantiles(df, ["x"], [0.25, 0.5, 0.75])["x"] == [1.75, 2.5, 4.75]
 
 
-def test_quantile_refinement_matches_numpy(spark):
+def test_quantiles_match_numpy_with_a_hot_value_at_the_median(spark):
     rng = np.random.default_rng(7)
     values = np.round(rng.lognormal(3, 1, 5000), 3)
-    values[:400] = 12.5  # a heavy repeated value
+    values[:2600] = 20.0  # fills the middle ranks
     df = spark.createDataFrame([(float(v),) for v in values], "x double").repartition(7)
     probs = [0.0, 0.01, 0.25, 0.5, 0.9, 0.999, 1.0]
     exact = exact_quantiles(df, ["x"], probs)["x"]
-    refined = exact_quantiles(df, ["x"], probs, max_distinct=50)["x"]
     expected = np.quantile(values, probs)
     assert np.allclose(exact, expected)
-    assert np.allclose(refined, expected)
 
 
 def test_all_null_column_gives_null_quantiles(spark):

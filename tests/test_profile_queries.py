@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import compare_with_sql
+from sql_comparison import compare_with_sql
 from shipshape.plans import fares, modelling, profiling, validity
 from shipshape.plans import reference_sql_profiles as ref
 
