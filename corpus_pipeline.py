@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shipshape.llm import byte_bpe, packing, perplexity, personal_data, repetition, simhash
 from shipshape.llm.storage import stored
+from shipshape.llm.texts import in_small_batches
 from shipshape.session import join_small
 from shipshape.sources.tables import read_table
 
@@ -18,13 +19,13 @@ from shipshape.sources.tables import read_table
 def quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose perplexity under a model of the texts labelled as good is acceptable."""
     trusted = read_table(spark, data_dir, "labels").where("quality = 1")
-    judged = perplexity.judge_quality(docs, perplexity.fit_quality(docs, trusted))
+    judged = perplexity.judge_quality(docs, perplexity.fit_quality(in_small_batches(docs), trusted))
     return judged.where("quality.kept").select(*docs.columns)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that neither are too short nor repeat themselves too much."""
-    return repetition.judge_repetition(docs).where("rules.kept").select(*docs.columns)
+    return repetition.judge_repetition(in_small_batches(docs)).where("rules.kept").select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
     Rows without an id and rows that repeat the kept document's id stay.
     """
-    groups = simhash.near_duplicates(docs, width=4, max_distance=4)
+    groups = simhash.near_duplicates(in_small_batches(docs), width=4, max_distance=4)
     repeats = groups.where("doc_id <> component_id").select("doc_id")
     return join_small(docs, repeats, "doc_id", "left_anti").select(*docs.columns)
 
@@ -46,7 +47,7 @@ def personal_data_masking(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Training sequences of 1024 tokens, one row per piece of a document, with its token ids."""
-    return packing.pack(docs, byte_bpe.from_file(byte_bpe.default_file("byte_bpe_50k.json")))
+    return packing.pack(in_small_batches(docs), byte_bpe.from_file(byte_bpe.default_file("byte_bpe_50k.json")))
 
 
 STAGES = [

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshape.llm import byte_bpe, chat, fingerprints, packing, perplexity, personal_data, repetition, simhash, toxicity, warc
+from shipshape.llm.texts import in_small_batches
 from shipshape.session import new_scratch_path
 from shipshape.sources.tables import read_table
 
@@ -15,7 +16,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``held_out`` marks the documents of that third, on which the model can be judged.
     """
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    documents = in_small_batches(read_table(spark, data_dir, "documents")).select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     machine = toxicity.fit_toxicity(documents, labels, "doc_id", "text", "toxic")
@@ -25,7 +26,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's perplexity under a model of the texts labelled as good, and whether it is kept."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    documents = in_small_batches(read_table(spark, data_dir, "documents")).select("doc_id", "text", "lang")
     trusted = read_table(spark, data_dir, "labels").where("quality = 1")
     judged = perplexity.judge_quality(documents, perplexity.fit_quality(documents, trusted))
     return judged.select("doc_id", "lang", "quality.*")
@@ -36,20 +37,20 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Fingerprints of up to 4 differing bits are linked; a group is named by its smallest doc_id.
     """
-    found = simhash.near_duplicates(read_table(spark, data_dir, "documents"), width=4, max_distance=4)
+    found = simhash.near_duplicates(in_small_batches(read_table(spark, data_dir, "documents")), width=4, max_distance=4)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's repetition counts and shares, and whether it is kept."""
-    judged = repetition.judge_repetition(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    judged = repetition.judge_repetition(in_small_batches(read_table(spark, data_dir, "documents")).select("doc_id", "text"))
     return judged.select("doc_id", "rules.*")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, tokenised and packed into sequences of 1024 tokens: one row per piece."""
     tokenizer = byte_bpe.from_file(byte_bpe.default_file("byte_bpe_50k.json"))
-    pieces = packing.pack(read_table(spark, data_dir, "documents"), tokenizer)
+    pieces = packing.pack(in_small_batches(read_table(spark, data_dir, "documents")), tokenizer)
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "loss_tokens"
     )
@@ -58,7 +59,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that decoding them gives."""
     tokenizer = byte_bpe.from_ranks(byte_bpe.default_file("byte_bpe_50k.tiktoken"))
-    encoded = read_table(spark, data_dir, "documents").select(
+    encoded = in_small_batches(read_table(spark, data_dir, "documents")).select(
         "doc_id", byte_bpe.encode(F.col("text"), tokenizer).alias("ids")
     )
     return encoded.select(
@@ -75,7 +76,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     Pages with a payload that another page has too are stored as revisits of the first of them.
     """
     folder = new_scratch_path(spark, "warc")
-    written = warc.write_archives(read_table(spark, data_dir, "pages"), f"{folder}/streams")
+    written = warc.write_archives(in_small_batches(read_table(spark, data_dir, "pages")), f"{folder}/streams")
     records = warc.read_archives(warc.normalise_archives(written, f"{folder}/records"))
     return records.select(
         F.expr("try_cast(record_id AS bigint)").alias("page_id"),
@@ -87,7 +88,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds personal data, and how many finds of each kind it has."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    documents = in_small_batches(read_table(spark, data_dir, "documents")).select("doc_id", "text")
     found = personal_data.find_personal_data(documents)
     base = F.col("base_spans")
     counts = [personal_data.count_spans(base, kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
@@ -127,7 +128,7 @@ def compared_fingerprints(texts: DataFrame) -> DataFrame:
     ``texts`` has doc_id, text, edited and next_text. ``near_edited`` compares the document with
     its edited version, ``near_next`` with the next document.
     """
-    sketches = texts.select(
+    sketches = in_small_batches(texts).select(
         "doc_id",
         F.char_length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),

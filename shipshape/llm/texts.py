@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ARROW_TYPES = {
@@ -21,6 +21,18 @@ ARROW_TYPES = {
 ROWS_AT_ONCE = 500
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, whose session from now on hands Python workers at most ``ROWS_AT_ONCE`` rows at a time.
+
+    Spark's default of 10,000 rows is meant for numbers. With whole texts, a batch of that many
+    fills the memory of the executor twice: once beside the JVM's heap and once in Python.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(df.sparkSession.conf.get(setting)) <= ROWS_AT_ONCE:
+        df.sparkSession.conf.set(setting, str(ROWS_AT_ONCE))
+    return df
+
+
 def utf8(column: Column) -> Column:
     """The column's text as UTF-8 bytes; missing text counts as empty."""
     return F.coalesce(column.cast("binary"), F.lit(b""))
