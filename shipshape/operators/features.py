@@ -20,8 +20,6 @@ FEATURE_CANDIDATES = [
     "Pclass", "Sex", "Age", "SibSp", "Parch", "Fare", "Embarked", "FamilySize", "IsAlone", "Title",
 ]
 IDENTIFIER_COLUMNS = ["passengerid", "name", "ticket", "cabin"]
-# Most indicator columns one categorical feature may expand to.
-MAX_LEVELS = 1000
 
 
 def _is_numeric(dt: T.DataType) -> bool:
@@ -143,12 +141,11 @@ class DesignEncoder:
         return df.select(*[F.col(k) for k in keep], *self.term_columns())
 
 
-def fit_design(df: DataFrame, spec: FeatureSpec, max_levels: int = MAX_LEVELS) -> DesignEncoder:
+def fit_design(df: DataFrame, spec: FeatureSpec) -> DesignEncoder:
     """Fit medians, modes and level lists on ``df`` (numbers are not scaled).
 
     Levels are the distinct mode-filled values in code-point order, found by one grouped
-    count; a column with more than ``max_levels`` levels is an error rather than a design with
-    thousands of indicators.
+    count. Each becomes a column of the design, so a column of many levels makes a wide one.
     """
     medians = exact_median(df, spec.numeric) if spec.numeric else {}
     modes = column_modes(df, spec.categorical) if spec.categorical else {}
@@ -164,13 +161,9 @@ def fit_design(df: DataFrame, spec: FeatureSpec, max_levels: int = MAX_LEVELS) -
             ]
         )
         distinct = (
-            df.select(F.inline(pairs)).where(F.col("level").isNotNull()).groupBy("name", "level").count()
+            df.select(F.inline(pairs)).where(F.col("level").isNotNull()).distinct()
         )
-        sizes = {r["name"]: r["count"] for r in distinct.groupBy("name").count().collect()}
-        for c, k in sizes.items():
-            if k > max_levels:
-                raise ValueError(f"column {c!r} has {k} levels; more than {max_levels}")
-        for r in distinct.select("name", "level").collect():
+        for r in distinct.collect():
             levels[r["name"]].append(r["level"])
         for c in levels:
             levels[c].sort(key=lambda s: s.encode("utf-8"))

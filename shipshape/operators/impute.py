@@ -45,28 +45,28 @@ def impute_median(df: DataFrame, columns: list[str]) -> DataFrame:
     return fit_median_fill(df, columns).transform(df)
 
 
-def group_medians(df: DataFrame, column: str, group: str) -> DataFrame:
-    """(group, median): exact interpolated median of ``column`` within each non-null group."""
-    return group_quantiles(df, F.col(column), group, [0.5]).select(group, F.col("q")[0].alias("median"))
+def group_medians(df: DataFrame, column: str, *group: str) -> DataFrame:
+    """(group columns, median): exact interpolated median of ``column`` in each group without nulls."""
+    medians = group_quantiles(df, F.col(column), *group, probs=[0.5])
+    return medians.select(*group, F.col("q")[0].alias("median"))
 
 
-def impute_group_median(df: DataFrame, column: str, group: str) -> DataFrame:
+def impute_group_median(df: DataFrame, column: str, *group: str) -> DataFrame:
     """Fill gaps of ``column`` with the median of the row's group.
 
-    Rows whose group is NULL, or whose group has no value, take the median of all rows. The
+    Rows with a NULL in the group columns, or whose group has no value, take the median of all rows. The
     per-group medians are a small table joined back by broadcast after a size check.
     """
     from shipshape.session import join_small
 
     overall = exact_median(df, [column])[column]
-    medians = group_medians(df, column, group).select(
-        F.col(group).alias("__g"), F.col("median").alias("__m")
-    )
-    joined = join_small(df, medians, F.col(group).eqNullSafe(F.col("__g")), "left")
+    names = [f"__g{i}" for i in range(len(group))]
+    medians = group_medians(df, column, *group).toDF(*names, "__m")
+    joined = join_small(df, medians, [F.col(g) == F.col(n) for g, n in zip(group, names)], "left")
     return joined.withColumn(
         column,
         F.coalesce(F.col(column).cast("double"), F.col("__m"), F.lit(overall).cast("double")),
-    ).drop("__g", "__m")
+    ).drop(*names, "__m")
 
 
 @dataclass

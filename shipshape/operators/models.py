@@ -1,11 +1,11 @@
 """Binary-outcome models: logit and probit by maximum likelihood, with coefficient tables.
 
 Both links are fitted by Newton's method from zero, at most 35 steps, stopping when no
-coefficient moves by 1e-8 or more. Each step is distributed work over the training rows: one
-aggregation gives the gradient Σ λ·x and the log-likelihood, and one Gramian pass gives the
-observed information Σ w·xxᵀ; only the p × p system is solved on the Spark driver. Standard
-errors come from the observed information at the estimate (for logit it equals the expected
-one; for probit it does not).
+coefficient moves by 1e-8 or more. Each step is one distributed pass over the training rows, which
+gives the gradient Σ λ·x, the log-likelihood and the observed information Σ w·xxᵀ; only the p × p
+system is solved on the Spark driver. Standard errors come from the observed information at the
+estimate (for logit it equals the expected one; for probit it does not). Where a term separates
+the outcome there is no finite estimate, and the fit ends after the last step without converging.
 
 Per row, with q = 2y − 1 and z = qη:
 
@@ -24,7 +24,6 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import Summarizer
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
@@ -36,8 +35,8 @@ from shipshape.operators.features import term_column
 MAX_NEWTON_STEPS = 35
 TOLERANCE = 1e-8
 Z_95 = 1.959964
-# Relative log-likelihood gain below which moving coefficients signal separation.
-SEPARATION_GAIN = 1e-10
+# Rows weigh at least this much in the information, so that dividing by their weight is defined.
+_LEAST_WEIGHT = 1e-24
 _LOG_SQRT_2PI = 0.5 * math.log(2.0 * math.pi)
 # Beyond this distance into the lower tail, Φ is taken from the Mills ratio series.
 _TAIL = 30.0
@@ -98,57 +97,47 @@ def _row_terms(df: DataFrame, beta: np.ndarray, columns: list[str], link: str) -
     )
 
 
-def _gramian(vectors: DataFrame, column: str) -> np.ndarray:
-    """XᵀX of a vector column: one tree aggregation of BLAS rank-one updates on the executors.
+def _gramian(rows: DataFrame) -> np.ndarray:
+    """XᵀX of the rows' columns: one tree aggregation of BLAS rank-one updates on the executors.
 
-    The vectors are handed to MLlib's distributed row matrix inside the JVM, so no row passes
+    The rows are handed to MLlib's distributed row matrix inside the JVM, so none passes
     through Python.
     """
-    rows = MLUtils.convertVectorColumnsFromML(vectors.select(column), column)
-    return RowMatrix(rows).computeGramianMatrix().toArray()
+    vectors = VectorAssembler(inputCols=rows.columns, outputCol="__v", handleInvalid="keep").transform(rows)
+    vectors = MLUtils.convertVectorColumnsFromML(vectors.select("__v"), "__v")
+    return RowMatrix(vectors, 0, len(rows.columns)).computeGramianMatrix().toArray()
 
 
 @dataclass
 class StepStatistics:
-    n: int
-    n_pos: float
     llf: float
     gradient: np.ndarray
     information: np.ndarray
 
+    def newton_step(self) -> np.ndarray:
+        """Information⁻¹ · gradient, with every term scaled to unit information first."""
+        unit = 1.0 / np.sqrt(np.diag(self.information))
+        scaled = self.information * np.outer(unit, unit)
+        try:
+            return unit * np.linalg.solve(scaled, unit * self.gradient)
+        except np.linalg.LinAlgError:
+            return unit * np.linalg.lstsq(scaled, unit * self.gradient, rcond=None)[0]
+
 
 def _step_statistics(rows: DataFrame, columns: list[str]) -> StepStatistics:
-    """n, Σy, Σll, the gradient Σλx and the moments of √w·x in one aggregation, then the
-    information Σw·xxᵀ from MLlib's BLAS Gramian of the √w-scaled rows."""
+    """The log-likelihood, the gradient Σλx and the information Σw·xxᵀ from one Gramian pass.
+
+    A row enters with s·x, λ/s and ll/s, where s = √w. So the Gramian holds Σw·xxᵀ, beside it
+    Σλx, and, as the first term is the constant 1, Σll in its first row.
+    """
     p = len(columns)
-    root_w = F.sqrt(F.greatest(F.col("__w"), F.lit(0.0)))
-    parts = rows.select(
-        "__label",
-        "__ll",
-        *[(F.col("__lam") * F.col(c)).alias(f"__g{i}") for i, c in enumerate(columns)],
-        *[(root_w * F.col(c)).alias(f"__h{i}") for i, c in enumerate(columns)],
+    scaled = rows.withColumn("__s", F.sqrt(F.greatest(F.col("__w"), F.lit(_LEAST_WEIGHT)))).select(
+        *[(F.col("__s") * F.col(c)).alias(c) for c in columns],
+        (F.col("__lam") / F.col("__s")).alias("__lam"),
+        (F.col("__ll") / F.col("__s")).alias("__ll"),
     )
-    parts = VectorAssembler(
-        inputCols=[f"__g{i}" for i in range(p)], outputCol="__gv", handleInvalid="keep"
-    ).transform(parts)
-    parts = VectorAssembler(
-        inputCols=[f"__h{i}" for i in range(p)], outputCol="__hv", handleInvalid="keep"
-    ).transform(parts).select("__label", "__ll", "__gv", "__hv")
-    parts.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        row = parts.select(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("__label").alias("n1"),
-            F.sum("__ll").alias("ll"),
-            Summarizer.sum(F.col("__gv")).alias("g"),
-        ).first()
-        n = int(row["n"])
-        if n == 0:
-            raise ValueError("no training rows to fit")
-        info = _gramian(parts, "__hv")
-    finally:
-        parts.unpersist()
-    return StepStatistics(n, float(row["n1"] or 0.0), float(row["ll"]), row["g"].toArray(), info)
+    g = _gramian(scaled)
+    return StepStatistics(float(g[0, p + 1]), g[:p, p], g[:p, :p])
 
 
 def check_full_rank(df: DataFrame, columns: list[str], names: list[str] | None = None) -> None:
@@ -156,11 +145,7 @@ def check_full_rank(df: DataFrame, columns: list[str], names: list[str] | None =
 
     The message names all-zero terms (a level absent from the fitted rows) when there are any.
     """
-    names = names or columns
-    vectors = VectorAssembler(inputCols=columns, outputCol="__x", handleInvalid="keep").transform(
-        df.select(*columns)
-    ).select("__x")
-    _require_full_rank(_gramian(vectors, "__x"), names)
+    _require_full_rank(_gramian(df.select(*columns)), names or columns)
 
 
 def _require_full_rank(g: np.ndarray, names: list[str]) -> None:
@@ -228,18 +213,6 @@ class BinaryFit:
         return normal_cdf(eta)
 
 
-def _separated(history: list[float], step: np.ndarray) -> bool:
-    """True when the likelihood has stopped improving while coefficients still move far.
-
-    That is the signature of (quasi-)separation: some coefficients run off to infinity and no
-    finite estimate exists, so further steps cannot converge.
-    """
-    if len(history) < 3:
-        return False
-    gain = history[-1] - history[-2]
-    return gain < SEPARATION_GAIN * max(1.0, abs(history[-1])) and np.max(np.abs(step)) > 1e-4
-
-
 def fit_binary(df: DataFrame, label: str, terms: list[str], link: str) -> BinaryFit:
     """Unpenalised maximum-likelihood fit of P(label = 1) under the ``logit`` or ``probit`` link.
 
@@ -252,6 +225,9 @@ def fit_binary(df: DataFrame, label: str, terms: list[str], link: str) -> Binary
     data = df.select(F.col(label).cast("double").alias("__label"), *columns)
     data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        n, n_pos = data.agg(F.count(F.lit(1)), F.sum("__label")).first()
+        if n == 0:
+            raise ValueError("no training rows to fit")
         beta = np.zeros(len(columns))
         converged = False
         history = []
@@ -263,18 +239,13 @@ def fit_binary(df: DataFrame, label: str, terms: list[str], link: str) -> Binary
                 # so the first information matrix is a multiple of XᵀX.
                 _require_full_rank(stats.information, terms)
             history.append(stats.llf)
-            try:
-                step = np.linalg.solve(stats.information, stats.gradient)
-            except np.linalg.LinAlgError:
-                step = np.linalg.lstsq(stats.information, stats.gradient, rcond=None)[0]
-            beta = beta + step
-            if not np.all(np.isfinite(beta)):
+            step = stats.newton_step()
+            if not np.all(np.isfinite(step)):
                 break
+            beta = beta + step
             if np.max(np.abs(step)) < TOLERANCE:
                 converged = True
                 break
-            if _separated(history, step):
-                break
         # After a converged step the estimate moved by less than the tolerance, so the step's
         # statistics already describe it; otherwise they are recomputed at the last estimate.
         final = stats if converged else _step_statistics(_row_terms(data, beta, columns, link), columns)
@@ -289,8 +260,8 @@ def fit_binary(df: DataFrame, label: str, terms: list[str], link: str) -> Binary
         terms=list(terms),
         coef=beta,
         std_err=se,
-        n_obs=final.n,
-        n_pos=int(round(final.n_pos)),
+        n_obs=n,
+        n_pos=int(n_pos),
         llf=final.llf,
         converged=converged,
         iterations=steps,

@@ -81,15 +81,15 @@ def histogram_quantiles(hist: DataFrame, columns: list[str], probs: list[float])
     return {c: found.get(c, [None] * len(probs)) for c in columns}
 
 
-def group_quantiles(df: DataFrame, value: Column, group: str, probs: list[float]) -> DataFrame:
-    """(group, q): exact interpolated quantiles of ``value`` within each non-null group."""
+def group_quantiles(df: DataFrame, value: Column, *group: str, probs: list[float]) -> DataFrame:
+    """(group columns, q): exact interpolated quantiles of ``value`` in each group without nulls."""
     x = value.cast("double")
     hist = (
-        df.where(F.col(group).isNotNull() & x.isNotNull() & ~F.isnan(x))
-        .groupBy(group, x.alias("value"))
+        df.dropna(subset=list(group)).where(x.isNotNull() & ~F.isnan(x))
+        .groupBy(*group, x.alias("value"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return ranked_quantiles(hist, [group], probs)
+    return ranked_quantiles(hist, list(group), probs)
 
 
 def exact_median(df: DataFrame, columns: list[str]) -> dict[str, float | None]:

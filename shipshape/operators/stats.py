@@ -1,8 +1,7 @@
 """Statistical tests over tables: one-way ANOVA, chi-square independence and correlations.
 
-The data pass is always a Spark aggregation; only per-group or per-cell statistics (a handful
-of numbers per level) reach the Spark driver, where the test statistic and its tail
-probability are computed.
+Groups and cells are counted and summed up in Spark, however many there are. Only the sums of a
+whole test reach the Spark driver, which computes the tail probability.
 """
 
 from __future__ import annotations
@@ -11,9 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipshape.functions.distributions import chi2_sf, f_sf
-
-# Most cells a contingency table may have before the test refuses to collect it.
-MAX_CONTINGENCY_CELLS = 1_000_000
+from shipshape.session import join_small, materialize
 
 
 def anova_oneway(df: DataFrame, value: str, group: str) -> tuple:
@@ -29,18 +26,17 @@ def anova_oneway(df: DataFrame, value: str, group: str) -> tuple:
         .groupBy(group)
         .agg(F.count(F.lit(1)).alias("n"), F.avg(x).alias("m"), F.var_pop(x).alias("v"))
     )
-    groups = per_group.limit(MAX_CONTINGENCY_CELLS + 1).collect()
-    if len(groups) > MAX_CONTINGENCY_CELLS:
-        raise ValueError(f"more than {MAX_CONTINGENCY_CELLS} groups; too many to test")
-    k = len(groups)
-    n = sum(g["n"] for g in groups)
-    if n == 0:
-        return None, k - 1, n - k, None
-    grand = sum(g["n"] * g["m"] for g in groups) / n
-    ssb = sum(g["n"] * (g["m"] - grand) ** 2 for g in groups)
-    ssw = sum(g["n"] * g["v"] for g in groups)
+    per_group = materialize(per_group)
+    k, n, total = per_group.agg(
+        F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0)), F.sum(F.col("n") * F.col("m"))
+    ).first()
     dfb, dfw = k - 1, n - k
-    if ssw == 0 or dfb <= 0 or dfw <= 0:
+    if dfb <= 0 or dfw <= 0:
+        return None, dfb, dfw, None
+    ssb, ssw = per_group.agg(
+        F.sum(F.col("n") * F.pow(F.col("m") - F.lit(total / n), 2)), F.sum(F.col("n") * F.col("v"))
+    ).first()
+    if ssw == 0:
         return None, dfb, dfw, None
     f = (ssb / dfb) / (ssw / dfw)
     return f, dfb, dfw, f_sf(f, dfb, dfw)
@@ -65,30 +61,38 @@ def chi_square_tests(df: DataFrame, factors: list[str], outcome: str) -> list[tu
         .groupBy("factor", "level", "y")
         .agg(F.count(F.lit(1)).alias("o"))
     )
-    n_cells = cells.count()
-    if n_cells > MAX_CONTINGENCY_CELLS:
-        raise ValueError(f"contingency tables have {n_cells} cells; too many levels to test")
-    table: dict[str, dict[tuple, int]] = {f: {} for f in factors}
-    for r in cells.collect():
-        table[r["factor"]][(r["level"], r["y"])] = r["o"]
+    cells = materialize(cells)
+    levels = cells.groupBy("factor", "level").agg(F.sum("o").alias("of_level"))
+    outcomes = cells.groupBy("factor", "y").agg(F.sum("o").alias("of_outcome"))
+    sizes = (
+        levels.groupBy("factor").agg(F.count(F.lit(1)).alias("rows"), F.sum("of_level").alias("total"))
+        .join(outcomes.groupBy("factor").agg(F.count(F.lit(1)).alias("cols")), "factor")
+    )
+    seen = join_small(cells.join(levels, ["factor", "level"]), outcomes, ["factor", "y"], "inner")
+    seen = seen.join(F.broadcast(sizes), "factor")  # one row per factor
+    expected = F.col("of_level") * F.col("of_outcome") / F.col("total")
+    found = {
+        r["factor"]: r
+        for r in seen.withColumn("e", expected)
+        .groupBy("factor")
+        .agg(
+            *[F.first(c).alias(c) for c in ("rows", "cols", "total")],
+            F.count(F.lit(1)).alias("filled"),
+            F.sum(F.pow(F.col("o") - F.col("e"), 2) / F.col("e")).alias("chi2"),
+            F.sum("e").alias("e"),
+        )
+        .collect()
+    }
     out = []
     for f in factors:
-        t = table[f]
-        n = sum(t.values())
-        rows = sorted({a for a, _ in t})
-        cols = sorted({b for _, b in t})
-        if n == 0:
+        r = found.get(f)
+        if r is None:
             out.append((f, 0, None, 0, None))
             continue
-        rt = {a: sum(v for (x, _), v in t.items() if x == a) for a in rows}
-        ct = {b: sum(v for (_, y), v in t.items() if y == b) for b in cols}
-        chi2 = 0.0
-        for a in rows:
-            for b in cols:
-                e = rt[a] * ct[b] / n
-                chi2 += (t.get((a, b), 0) - e) ** 2 / e
-        dof = (len(rows) - 1) * (len(cols) - 1)
-        out.append((f, n, chi2, dof, chi2_sf(chi2, dof) if dof > 0 else None))
+        # An empty cell adds its expected count, and all expected counts add up to the total.
+        empty = r["total"] - r["e"] if r["filled"] < r["rows"] * r["cols"] else 0.0
+        chi2, dof = r["chi2"] + empty, (r["rows"] - 1) * (r["cols"] - 1)
+        out.append((f, r["total"], chi2, dof, chi2_sf(chi2, dof) if dof > 0 else None))
     return out
 
 

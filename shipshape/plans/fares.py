@@ -25,7 +25,7 @@ def log_fare_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(log_fare).alias("mean_log_fare"),
         F.stddev_samp(log_fare).alias("std_log_fare"),
     )
-    quartiles = group_quantiles(m, log_fare, "Pclass", [0.25, 0.5, 0.75])
+    quartiles = group_quantiles(m, log_fare, "Pclass", probs=[0.25, 0.5, 0.75])
     return moments.join(quartiles, "Pclass").select(
         "Pclass",
         "n",

@@ -24,16 +24,18 @@ _DECIMAL_PATTERN = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 _BOOLEAN_VALUES = ["True", "False", "TRUE", "FALSE", "true", "false"]
 
 
-def read_csv_text(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, header: bool = True, multi_line: bool = False) -> DataFrame:
     """Read a CSV (plain or gzip, chosen by extension) with every field as a string.
 
     ``escape='"'`` makes doubled quotes inside quoted fields read correctly, and leading and
-    trailing spaces are kept so that padded values stay visible to validation.
+    trailing spaces are kept so that padded values stay visible to validation. With
+    ``multi_line``, quoted fields may hold line breaks; each file is then read by one task.
     """
     return (
         spark.read.option("header", header)
         .option("escape", '"')
         .option("inferSchema", False)
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")

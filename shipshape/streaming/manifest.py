@@ -14,7 +14,7 @@ where it left off and its final output equals that of an uninterrupted run.
   quarantine table with the reason. Each micro-batch writes both tables into folders named by
   the batch id, replacing them on replay, so a batch retried after a failure is written once.
 * :func:`start_survival_rates` maintains survival counts by class and sex; every micro-batch
-  replaces the result table with the complete, updated counts.
+  writes the complete, updated counts as a new version, and readers take the newest.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from shipshape.functions.text import typo_corrector
 from shipshape.operators.clean import PORT_VALUES, SEX_VALUES, TYPO_CUTOFF
 from shipshape.operators.joins import lookup_join
 from shipshape.plans.tables import MANIFEST_SCHEMA
+from shipshape.session import persist
 
 STREAM_CLEAN_COLUMNS = [
     "PassengerId", "Survived", "Pclass", "Sex", "Age", "SibSp", "Parch", "Fare", "Embarked",
@@ -109,24 +110,25 @@ def start_clean(
     rows = first_deliveries(landing_stream(spark, paths.landing, files_per_batch))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        cleaned, quarantined = clean_batch(batch, weather)
-        cleaned.write.mode("overwrite").parquet(f"{paths.output}/batch_id={batch_id}")
-        quarantined.write.mode("overwrite").parquet(f"{paths.quarantine}/batch_id={batch_id}")
+        batch = persist(batch)
+        try:
+            cleaned, quarantined = clean_batch(batch, weather)
+            cleaned.write.mode("overwrite").parquet(f"{paths.output}/batch_id={batch_id}")
+            quarantined.write.mode("overwrite").parquet(f"{paths.quarantine}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", paths.checkpoint)
     return _trigger(writer, available_now).start()
 
 
 def survival_counts(rows: DataFrame) -> DataFrame:
-    """Running counts by class and corrected sex over first deliveries.
+    """Running counts by class and sex, as spelled, over first deliveries.
 
-    Rows with NULL class or outcome, a negative age, or a sex other than exactly ``male`` or
-    ``female`` after correction are left out; a NULL age is kept.
+    Rows with NULL class or outcome or a negative age are left out; a NULL age is kept.
     """
-    fixed = rows.withColumn("Sex", typo_corrector(SEX_VALUES, TYPO_CUTOFF)(F.col("Sex")))
-    kept = fixed.where(
-        F.col("Sex").isin("male", "female")
-        & F.col("Pclass").isNotNull()
+    kept = rows.where(
+        F.col("Pclass").isNotNull()
         & F.col("Survived").isNotNull()
         & (F.col("Age").isNull() | (F.col("Age") >= 0))
     )
@@ -135,6 +137,16 @@ def survival_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def corrected_counts(counts: DataFrame) -> DataFrame:
+    """Counts by spelling added up by corrected sex; only ``male`` and ``female`` are kept."""
+    fixed = counts.withColumn("Sex", typo_corrector(SEX_VALUES, TYPO_CUTOFF)(F.col("Sex")))
+    return (
+        fixed.where(F.col("Sex").isin(*SEX_VALUES))
+        .groupBy("Pclass", "Sex")
+        .agg(F.sum("n").alias("n"), F.sum("survivors").alias("survivors"))
+    )
+
+
 def start_survival_rates(
     spark: SparkSession, paths: StreamPaths, files_per_batch: int | None = None, available_now: bool = True
 ) -> StreamingQuery:
@@ -142,7 +154,9 @@ def start_survival_rates(
     counts = survival_counts(first_deliveries(landing_stream(spark, paths.landing, files_per_batch)))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(paths.output)
+        # A few rows in one file, which appears whole: readers see the last version or this one.
+        version = f"{paths.output}/version={batch_id}"
+        corrected_counts(batch).coalesce(1).write.mode("overwrite").parquet(version)
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -163,8 +177,10 @@ def read_clean_output(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def read_survival_rates(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The current counts with the survival percentage."""
-    return spark.read.parquet(paths.output).select(
+    """The counts of the newest version, with the survival percentage."""
+    versions = spark.read.parquet(paths.output)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == F.lit(newest)).select(
         "Pclass", "Sex", "n", "survivors",
         (F.col("survivors") * F.lit(100.0) / F.col("n")).alias("pct_survived"),
     )
