@@ -64,27 +64,23 @@ def fix_typos(
     stays; NULL stays NULL. Idempotent.
 
     The mapping of changed values is computed on distinct values only, checkpointed, and joined
-    back by broadcast when within ``max_broadcast_rows`` (the usual case: categories have few
-    spellings). Beyond that bound every row is scored by the vectorised UDF directly, which
-    needs no shuffle and is insensitive to hot values. ``mapping`` may supply a precomputed
-    :func:`typo_mapping` of ``df`` to save its scan.
+    back: by broadcast when within ``max_broadcast_rows`` (the usual case: categories have few
+    spellings), else by a shuffle join, whose hot values adaptive execution splits. ``mapping``
+    may supply a precomputed :func:`typo_mapping` of ``df`` to save its scan.
     """
     mapping = materialize(
         (mapping if mapping is not None else typo_mapping(df, rules, cutoff))
         .where(F.col("corrected_value") != F.col("raw_value"))
         .select("column_name", "raw_value", "corrected_value")
     )
-    if mapping.count() > max_broadcast_rows:
-        return df.withColumns(
-            {c: typo_corrector(valid, cutoff)(F.col(c)) for c, valid in rules.items()}
-        )
+    small = mapping.count() <= max_broadcast_rows
     out = df
     for i, c in enumerate(rules):
         side = mapping.where(F.col("column_name") == c).select(
             F.col("raw_value").alias(f"__raw_{i}"), F.col("corrected_value").alias(f"__fix_{i}")
         )
         out = (
-            out.join(F.broadcast(side), out[c] == side[f"__raw_{i}"], "left")
+            out.join(F.broadcast(side) if small else side, out[c] == side[f"__raw_{i}"], "left")
             .withColumn(c, F.coalesce(F.col(f"__fix_{i}"), F.col(c)))
             .drop(f"__raw_{i}", f"__fix_{i}")
         )

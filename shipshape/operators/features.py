@@ -194,8 +194,11 @@ def long_design(wide: DataFrame, terms: list[str], keep: list[str]) -> DataFrame
 # Stratified split
 # ---------------------------------------------------------------------------------------------
 
-# Hex digits of the row hash used to bucket rows when placing the quota boundaries.
+# Hex digits by which the row hash is read further when placing the quota boundaries.
 SPLIT_PREFIX_DIGITS = 4
+HASH_DIGITS = 32
+# Rows of one bucket that a single task may rank; larger buckets are divided first.
+MAX_RANKED_ROWS = 1_000_000
 
 
 def class_quotas(counts: dict, test_fraction: float) -> dict:
@@ -228,51 +231,65 @@ def stratified_split(
     test_fraction: float = 0.2,
     seed: int = 42,
     prefix_digits: int = SPLIT_PREFIX_DIGITS,
+    max_ranked_rows: int = MAX_RANKED_ROWS,
 ) -> DataFrame:
     """Add ``is_test``: an exact, seeded split that keeps the label classes in proportion.
 
     Within each class rows are ordered by :func:`row_hash` of the key (then by every other
     column, which only matters for identical copies) and the first quota rows are test rows.
     Rather than ranking a whole class in one task, rows are counted per (class, hash prefix);
-    the Spark driver locates the bucket where each quota ends, and only the rows of that bucket
-    are ranked. Rows in earlier buckets are test rows and rows in later ones training rows.
+    the Spark driver locates the bucket where each quota ends. While that bucket holds more than
+    ``max_ranked_rows``, it is counted again by a longer prefix. Only the rows of the last bucket
+    are ranked; those in earlier ones are test rows and those in later ones training rows.
     """
-    h = row_hash(F.col(key), seed)
-    prefix = F.substring(h, 1, prefix_digits)
-    tagged = df.withColumns({"__h": h, "__b": prefix})
-    counts = tagged.groupBy(label, "__b").agg(F.count(F.lit(1)).alias("n")).collect()
-    per_class: dict = {}
-    for r in counts:
-        per_class.setdefault(r[label], []).append((r["__b"], r["n"]))
-    quotas = class_quotas({c: sum(k for _, k in v) for c, v in per_class.items()}, test_fraction)
-    boundary: dict = {}
-    for c, buckets in per_class.items():
-        buckets.sort()
-        quota = quotas[c]
-        # With no test row the boundary is the empty prefix: nothing sorts below or on it.
-        boundary[c] = ("", 0)
-        seen = 0
-        for b, k in buckets:
-            if quota > 0 and seen + k >= quota:
-                boundary[c] = (b, quota - seen)
-                break
-            seen += k
+    tagged = df.withColumn("__h", row_hash(F.col(key), seed))
     lab = F.col(label)
-    decided = None
-    on_edge = F.lit(False)
-    for c, (b, _) in boundary.items():
-        cond = lab == F.lit(c)
-        side = F.when(cond, F.col("__b") < F.lit(b))
-        decided = side if decided is None else F.coalesce(decided, side)
-        on_edge = on_edge | (cond & (F.col("__b") == F.lit(b)))
-    if decided is None:
+
+    def counts(rows: DataFrame, digits: int) -> dict:
+        """Per class, the rows under each hash prefix, in order of the prefix."""
+        found: dict = {}
+        by_prefix = rows.groupBy(label, F.substring("__h", 1, digits).alias("b")).agg(F.count(F.lit(1)).alias("n"))
+        for r in by_prefix.collect():
+            found.setdefault(r[label], []).append((r["b"], r["n"]))
+        return {c: sorted(buckets) for c, buckets in found.items()}
+
+    def on_edge(classes: dict) -> Column:
+        inside = F.lit(False)
+        for c, (b, _, _) in classes.items():
+            inside = inside | ((lab == F.lit(c)) & F.col("__h").startswith(b))
+        return F.coalesce(inside, F.lit(False))
+
+    digits = prefix_digits
+    found = counts(tagged, digits)
+    quotas = class_quotas({c: sum(n for _, n in buckets) for c, buckets in found.items()}, test_fraction)
+    # Per class with test rows: the bucket where its quota ends, the test rows in it, its rows.
+    edges = {c: _quota_end(found[c], quota) for c, quota in quotas.items() if quota > 0}
+    if not edges:
         return df.withColumn("is_test", F.lit(False))
+    while digits < HASH_DIGITS:
+        large = {c: edge for c, edge in edges.items() if edge[2] > max_ranked_rows}
+        if not large:
+            break
+        digits = min(digits + prefix_digits, HASH_DIGITS)
+        for c, buckets in counts(tagged.where(on_edge(large)), digits).items():
+            edges[c] = _quota_end(buckets, edges[c][1])
+
+    # A hash sorts below a prefix exactly when its own prefix of that length does.
+    before, take = F.lit(False), F.lit(0)
+    for c, (b, n_test, _) in edges.items():
+        before = F.when(lab == F.lit(c), F.col("__h") < F.lit(b)).otherwise(before)
+        take = F.when(lab == F.lit(c), F.lit(n_test)).otherwise(take)
     others = [c for c in df.columns if c not in (key, label)]
     order = Window.partitionBy(label).orderBy("__h", key, *others)
-    take = None
-    for c, (_, r) in boundary.items():
-        cond = F.when(lab == F.lit(c), F.lit(r))
-        take = cond if take is None else F.coalesce(take, cond)
-    edge = tagged.where(on_edge).withColumn("is_test", F.row_number().over(order) <= take)
-    rest = tagged.where(~on_edge).withColumn("is_test", F.coalesce(decided, F.lit(False)))
-    return rest.unionByName(edge).drop("__h", "__b")
+    edge = tagged.where(on_edge(edges)).withColumn("is_test", F.row_number().over(order) <= take)
+    rest = tagged.where(~on_edge(edges)).withColumn("is_test", F.coalesce(before, F.lit(False)))
+    return rest.unionByName(edge).drop("__h")
+
+
+def _quota_end(buckets: list[tuple[str, int]], quota: int) -> tuple[str, int, int]:
+    """The bucket in which the ``quota``-th row lies, its rows up to that one, and all its rows."""
+    for prefix, n in buckets:
+        if quota <= n:
+            return prefix, quota, n
+        quota -= n
+    raise ValueError("the quota exceeds the rows")

@@ -256,3 +256,21 @@ def test_distribution_tails():
 def test_extract_title(spark, name, title):
     df = spark.createDataFrame([(name,)], "n string")
     assert df.select(extract_title(F.col("n")).alias("t")).first().t == title
+
+
+def test_stratified_split_divides_large_buckets(spark):
+    """However few rows a task may rank, the split is the same, also with repeated keys."""
+    rows = [(i // 2, i % 3 == 0, i) for i in range(600)] + [(7, True, 1000 + i) for i in range(50)]
+    df = spark.createDataFrame(rows, "id long, y boolean, x long")
+    whole = sorted(tuple(r) for r in stratified_split(df, "y", "id").collect())
+    divided = stratified_split(df, "y", "id", prefix_digits=1, max_ranked_rows=1)
+    assert sorted(tuple(r) for r in divided.collect()) == whole
+    assert sum(r[-1] for r in whole) == 130
+
+
+def test_tails_at_large_degrees_of_freedom():
+    """With two degrees above, the F tail has a closed form."""
+    for n in (7.0, 1e3, 1e6, 1e9, 1e12):
+        for f in (0.01, 1.0, 9.0):
+            assert math.isclose(f_sf(f, 2, n), math.exp(-n / 2 * math.log1p(2 * f / n)), rel_tol=1e-5)
+    assert abs(chi2_sf(1e8, 1e8) - 0.5) < 1e-4 and f_sf(math.inf, 2, 3) == chi2_sf(math.inf, 3) == 0
