@@ -1,21 +1,18 @@
 """Quality by perplexity under an interpolated modified Kneser-Ney model of trusted text.
 
-The model predicts each character from the three before it. Characters are folded into an
-alphabet of ``SYMBOLS`` symbols (letters without accents, capitals apart, and kinds of marks;
-letters of other scripts are spread over the Latin ones), so there are at most SYMBOLS ** ORDER
-n-grams however much text is read.
-
-Spark counts the n-grams of all trusted text and joins each order's counts, sharded by n-gram,
-with the totals of their contexts and with the next lower order. The finished probabilities, whose
-number has the bound above, are handed to every task, which scores texts where it reads them.
+The model predicts each character from the four before it. Characters are taken as they are, in
+every script, so the number of n-grams grows with the text that is read, and no task holds them all.
+
+Spark counts the n-grams of all trusted text and joins each order's counts with the totals of their
+contexts. To score texts, tasks add up the n-grams of each text, and send them in packed blocks to
+the shards of the table of log-probabilities. What the shards find is added up for each text.
 """
 
 from __future__ import annotations
 
-import unicodedata
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipshape.llm.storage import stored
-from shipshape.llm.texts import map_texts, utf8
+from shipshape.llm.texts import ROWS_AT_ONCE, utf8
 from shipshape.session import join_small, materialize
 
-BITS = 6
-SYMBOLS = 1 << BITS
-ORDER = 4
+ORDER = 5
+#: Number of code points; a character that trusted text lacks is any of them.
+CODE_POINTS = 0x110000
 #: Characters that a text's score is padded with, at the median of its language, so that chance
 #: does not decide on short texts.
 PRIOR_CHARS = 100
@@ -37,53 +34,81 @@ MIN_TRUSTED = 50
 #: How far above the usual rate a text may lie, in distances of the 99th percentile from it.
 MARGIN = 3.0
 
-_KINDS = ["\n", " ", "09", ".", ",", ";:!?", "'\"-’", "()[]{}"]
+#: Different n-grams that a task gathers before it hands them on.
+NGRAMS_AT_ONCE = 1_000_000
+_FACTORS = [np.uint64(f) for f in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)]
+#: The low bits of an n-gram's key, which are free for the number of a text within its block.
+_PLACE = np.uint64((1 << (ROWS_AT_ONCE - 1).bit_length()) - 1)
 
 
-def _symbol(char: str) -> int:
-    base = unicodedata.normalize("NFKD", char)[0]
-    if base.isalpha():
-        low = base.lower()
-        place = ord(low) - 97 if "a" <= low <= "z" else ord(low[0]) % 26
-        return (36 if base != low else 10) + place
-    if base.isdigit():
-        return 2
-    if base.isspace():
-        return 0 if base in "\n\r" else 1
-    return next((i for i, kind in enumerate(_KINDS) if i > 2 and base in kind), 8)
+def _code_points(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all texts, each after line ends, and the length of each text."""
+    decoded = [text.decode("utf-8", "replace") for text in texts]
+    before = "\n" * (ORDER - 1)
+    points = np.frombuffer("".join(before + text for text in decoded).encode("utf-32-le"), "<u4")
+    return points, np.fromiter(map(len, decoded), np.int64, len(decoded))
 
 
-@lru_cache(maxsize=1)
-def alphabet() -> np.ndarray:
-    """The symbol of every code point of the basic plane; the others share the last entry's."""
-    return np.array([9 if 0xD800 <= c < 0xE000 else _symbol(chr(c)) for c in range(0x10000)], np.uint8)
+def _last_places(lengths: np.ndarray) -> np.ndarray:
+    """Where, in joined code points, the n-gram that ends at each character of a text begins."""
+    return np.arange(lengths.sum()) + np.repeat(np.arange(len(lengths)) * (ORDER - 1), lengths)
 
 
-def ngram_codes(text: bytes) -> np.ndarray:
-    """The code of the n-gram that ends at each character; the text follows line ends."""
-    points = np.frombuffer(text.decode("utf-8", "replace").encode("utf-32-le"), "<u4")
-    symbols = np.zeros(len(points) + ORDER - 1, np.int32)
-    symbols[ORDER - 1 :] = alphabet()[np.minimum(points, 0xFFFF)]
-    codes = symbols[ORDER - 1 :].copy()
-    for back in range(1, ORDER):
-        codes |= symbols[ORDER - 1 - back : len(symbols) - back] << (BITS * back)
-    return codes
+def ngram_keys(points: np.ndarray) -> np.ndarray:
+    """A hash of the n-gram that begins at each code point, with its low bits free."""
+    points = points.astype(np.uint64)
+    count = max(len(points) - ORDER + 1, 0)
+    keys = np.zeros(count, np.uint64)
+    for i in range(ORDER):
+        keys *= _FACTORS[0]
+        keys += points[i : i + count]
+    for shift in (32, 29):
+        keys ^= keys >> np.uint64(shift)
+        keys *= _FACTORS[1]
+    return (keys ^ (keys >> np.uint64(32))) & ~_PLACE
 
 
 def count_ngrams(texts: DataFrame, text_col: str) -> DataFrame:
-    """``code`` and ``count`` of every n-gram of the highest order; tasks add up what they read."""
+    """``ngram`` and ``count`` of every n-gram of the highest order; tasks add up what they read."""
+
+    def merged(parts: list[tuple]) -> tuple:
+        keys, counts, grams = (np.concatenate(p) for p in zip(*parts))
+        order = np.argsort(keys)
+        first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+        return keys[order][first], np.add.reduceat(counts[order], first), grams[order[first]]
+
+    def rows(part: tuple) -> Iterator[pa.RecordBatch]:
+        _, counts, grams = part
+        for start in range(0, len(counts), 100_000):
+            text = grams[start : start + 100_000].tobytes().decode("utf-32-le")
+            ngrams = [text[i : i + ORDER] for i in range(0, len(text), ORDER)]
+            yield pa.RecordBatch.from_pydict({"ngram": ngrams, "count": counts[start : start + 100_000]})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SYMBOLS**ORDER, np.uint32)
+        parts, held = [], 0
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                np.add.at(counts, ngram_codes(text), 1)
-        seen = np.flatnonzero(counts)
-        for part in np.array_split(seen, len(seen) // 100_000 + 1):
-            yield pa.RecordBatch.from_pydict({"code": part, "count": counts[part].astype(np.int64)})
-
-    partial = texts.select(utf8(F.col(text_col)).alias("text")).mapInArrow(run, "code bigint, count bigint")
-    return partial.groupBy("code").agg(F.sum("count").alias("count"))
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                points, lengths = _code_points(batch.column(0).slice(start, ROWS_AT_ONCE).to_pylist())
+                if not lengths.any():
+                    continue
+                places = _last_places(lengths)
+                keys = ngram_keys(points)[places]
+                order = np.argsort(keys)
+                first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+                grams = points[places[order[first]][:, None] + np.arange(ORDER)]
+                parts.append((keys[order[first]], np.diff(first, append=len(keys)), grams))
+                held += len(first)
+                if held > NGRAMS_AT_ONCE:
+                    parts = [merged(parts)]
+                    held = len(parts[0][0])
+                    if held > NGRAMS_AT_ONCE // 2:
+                        yield from rows(parts[0])
+                        parts, held = [], 0
+        if parts:
+            yield from rows(merged(parts))
+
+    partial = texts.select(utf8(F.col(text_col)).alias("text")).mapInArrow(run, "ngram string, count bigint")
+    return partial.groupBy("ngram").agg(F.sum("count").alias("count"))
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -98,72 +123,206 @@ def _discounts(counts: DataFrame) -> list[float]:
 
 @dataclass
 class Shares:
-    """What one order's n-grams have of their context, and what contexts leave to the lower order."""
+    """What one order's n-grams have of their context, and what contexts leave to the lower order.
 
-    codes: np.ndarray
-    own: np.ndarray
-    contexts: np.ndarray
-    left: np.ndarray
+    ``own`` has the columns ngram, count and own, ``contexts`` has context and left.
+    """
+
+    own: DataFrame
+    contexts: DataFrame
 
 
 def fit_perplexity(trusted: DataFrame, text_col: str = "text") -> list[Shares]:
     """The model's shares for every order, from the lowest.
 
-    The lower orders count in how many different n-grams a sequence is the end. Only n-grams that
-    the text has are listed, which keeps what is sent to the tasks small.
+    The lower orders count in how many different n-grams a sequence is the end.
     """
     orders = [materialize(count_ngrams(trusted, text_col))]
     for order in range(ORDER - 1, 0, -1):
-        ends = orders[0].select((F.col("code") % SYMBOLS**order).alias("code"))
-        orders.insert(0, materialize(ends.groupBy("code").agg(F.count("*").alias("count"))))
+        ends = orders[0].select(F.expr(f"right(ngram, {order})").alias("ngram"))
+        orders.insert(0, materialize(ends.groupBy("ngram").agg(F.count("*").alias("count"))))
 
     model = []
-    for counts in orders:
+    for order, counts in enumerate(orders, 1):
         once, twice, more = _discounts(counts)
         discount = F.when(F.col("count") == 1, once).when(F.col("count") == 2, twice).otherwise(more)
-        with_context = counts.withColumn("context", F.shiftright("code", BITS)).withColumn("discount", discount)
-        totals = with_context.groupBy("context").agg(F.sum("count").alias("total"), F.sum("discount").alias("given"))
-        shares = with_context.join(totals, "context").select(
-            F.col("code").cast("int"), F.col("context").cast("int"),
-            ((F.col("count") - F.col("discount")) / F.col("total")).cast("float").alias("own"),
-            (F.col("given") / F.col("total")).cast("float").alias("left"),
-        ).toPandas()
-        contexts = shares.drop_duplicates("context")
-        columns = (shares["code"], shares["own"], contexts["context"], contexts["left"])
-        model.append(Shares(*(c.to_numpy().copy() for c in columns)))
+        parts = counts.withColumn("context", F.expr(f"left(ngram, {order - 1})")).withColumn("discount", discount)
+        totals = materialize(
+            parts.groupBy("context").agg(F.sum("count").alias("total"), F.sum("discount").alias("given"))
+        )
+        own = parts.join(totals, "context").select(
+            "ngram", "count", ((F.col("count") - F.col("discount")) / F.col("total")).alias("own")
+        )
+        model.append(Shares(materialize(own), totals.select("context", (F.col("given") / F.col("total")).alias("left"))))
     return model
 
 
-def log_probabilities(model: list[Shares]) -> np.ndarray:
-    """Natural log-probability of every n-gram's last symbol, given the others; by code.
+def probabilities(ngrams: DataFrame, model: list[Shares]) -> DataFrame:
+    """Different n-grams of the highest order with the probability of their last character.
 
-    Without text all symbols are equally likely.
+    Adds ``probability``, ``count`` in trusted text, and ``unseen``, the probability without the
+    n-gram's own share. An unseen context leaves everything to the lower order, and without text
+    all characters are equally likely.
     """
-    lower = np.full(SYMBOLS, 1 / SYMBOLS, np.float32)
-    for order, shares in enumerate(model, 1):
-        # An unseen context leaves everything to the lower order.
-        left = np.ones(SYMBOLS ** (order - 1), np.float32)
-        left[shares.contexts] = shares.left
-        known = len(lower) // SYMBOLS
-        probability = (left.reshape(-1, known, 1) * lower.reshape(1, known, SYMBOLS)).reshape(-1)
-        probability[shares.codes] += shares.own
-        lower = probability
-    return np.log(lower, out=lower)
+    wanted = [ngrams.select("ngram")]
+    for order in range(len(model) - 1, 0, -1):
+        wanted.insert(0, materialize(wanted[0].select(F.expr(f"right(ngram, {order})").alias("ngram")).distinct()))
+    found = None
+    for order, (shares, rows) in enumerate(zip(model, wanted), 1):
+        rows = rows.withColumn("context", F.expr(f"left(ngram, {order - 1})")).join(shares.own, "ngram", "left")
+        rows = rows.join(F.broadcast(shares.contexts) if order == 1 else shares.contexts, "context", "left")
+        lower = F.lit(1 / CODE_POINTS)
+        if found is not None:
+            below = found.select(F.col("ngram").alias("end"), F.col("probability").alias("lower"))
+            rows = rows.withColumn("end", F.expr(f"right(ngram, {order - 1})")).join(below, "end")
+            lower = F.col("lower")
+        unseen = F.coalesce("left", F.lit(1.0)) * lower
+        found = materialize(rows.select(
+            "ngram", F.coalesce("count", F.lit(0)).alias("count"), unseen.alias("unseen"),
+            (F.coalesce("own", F.lit(0.0)) + unseen).alias("probability"),
+        ))
+    return found
+
+
+_PACKED = "shard int, block binary, digests binary, keys binary, data binary"
+_SCHEMA = pa.schema([("shard", pa.int32()), *((c, pa.binary()) for c in ("block", "digests", "keys", "data"))])
+
+
+def _cuts(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Where each shard's part of the sorted keys begins, and where the last one ends."""
+    bounds = np.array([(i << 64) // shards for i in range(shards)], np.uint64)
+    return np.append(np.searchsorted(keys, bounds), len(keys))
+
+
+def _packed_table(table: DataFrame, shards: int) -> DataFrame:
+    """The log-probabilities of the n-grams, packed by shard."""
+
+    def pack(parts: list[tuple]) -> Iterator[pa.RecordBatch]:
+        ngrams, counts, logs, unseen = zip(*parts)
+        points = np.frombuffer("".join(g for part in ngrams for g in part).encode("utf-32-le"), "<u4")
+        keys = ngram_keys(points)[::ORDER]
+        order = np.argsort(keys)
+        keys, columns = keys[order], [np.concatenate(c)[order] for c in (counts, logs, unseen)]
+        cuts = _cuts(keys, shards)
+        rows = [
+            {"shard": i, "keys": keys[a:b].tobytes(), "data": b"".join(c[a:b].tobytes() for c in columns)}
+            for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b
+        ]
+        yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
+        for batch in batches:
+            if len(batch):
+                parts.append((batch.column(0).to_pylist(), *(batch.column(i).to_numpy() for i in (1, 2, 3))))
+                held += len(batch)
+            if held > NGRAMS_AT_ONCE:
+                yield from pack(parts)
+                parts, held = [], 0
+        if parts:
+            yield from pack(parts)
 
-def surprise(column: Column, model: list[Shares]) -> Column:
-    """Struct of ``chars`` and ``nats``, the negative log-probability of each text."""
+    return table.select("ngram", "count", F.log("probability"), F.log("unseen")).mapInArrow(run, _PACKED)
 
-    def prepare():
-        log_probability = log_probabilities(model)
 
-        def score(text: bytes) -> tuple:
-            codes = ngram_codes(text)
-            return len(codes), -float(log_probability[codes].sum(dtype=np.float64))
+def _packed_texts(texts: DataFrame, shards: int) -> DataFrame:
+    """How often each text has each n-gram, packed by block of texts and shard."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                block = batch.column(0).slice(start, ROWS_AT_ONCE).to_pylist()
+                points, lengths = _code_points(block)
+                keys = ngram_keys(points)[_last_places(lengths)] if lengths.any() else np.empty(0, np.uint64)
+                keys |= np.repeat(np.arange(len(block), dtype=np.uint64), lengths)
+                keys.sort()
+                first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+                counts = np.diff(first, append=len(keys)).astype(np.uint32)
+                texts_of, keys = (keys[first] & _PLACE).astype(np.uint16), keys[first] & ~_PLACE
+                digests = b"".join(hashlib.md5(text).digest() for text in block)
+                name = hashlib.md5(digests).digest()
+                rows = []
+                cuts = _cuts(keys, shards)
+                for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                    if i and a == b:
+                        continue
+                    own = keys[a:b]
+                    begins = np.flatnonzero(np.diff(own, prepend=~own[:1]))
+                    texts_each = np.diff(begins, append=b - a).astype(np.uint16)
+                    data = texts_each.tobytes() + texts_of[a:b].tobytes() + counts[a:b].tobytes()
+                    rows.append({
+                        "shard": i, "block": name, "digests": None if i else digests,
+                        "keys": own[begins].tobytes(), "data": data,
+                    })
+                yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
+
+    return texts.select(utf8(F.col("text")).alias("text")).mapInArrow(run, _PACKED)
+
+
+def surprise(texts: DataFrame, model: list[Shares], among_trusted: bool = False) -> DataFrame:
+    """``digest`` (MD5) of each different ``text``, and ``nats``, its negative log-probability.
+
+    ``among_trusted`` scores texts that the model has learned from as if it had not: an n-gram that
+    trusted text has nowhere else counts as unseen.
+    """
+    ngrams = model[-1].own if among_trusted else materialize(count_ngrams(texts, "text"))
+    shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = _packed_table(probabilities(ngrams, model), shards).unionByName(_packed_texts(texts, shards))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, parts, table = None, [], None
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["shard"] != shard:
+                    shard, parts, table = row["shard"], [], None
+                keys, data = np.frombuffer(row["keys"], np.uint64), row["data"]
+                n = len(keys)
+                if row["block"] is None:
+                    parts.append((keys, *(np.frombuffer(data, t, n, 8 * n * i) for i, t in enumerate(("i8", "f8", "f8")))))
+                    continue
+                if table is None and parts:
+                    table = [np.concatenate(c) for c in zip(*parts)]
+                    order = np.argsort(table[0])
+                    table, parts = [c[order] for c in table], []
+                texts_each = np.frombuffer(data, np.uint16, n)
+                total = (len(data) - 2 * n) // 6
+                texts_of = np.frombuffer(data, np.uint16, total, 2 * n)
+                counts = np.frombuffer(data[2 * n + 2 * total :], np.uint32)
+                sums = np.zeros(0)
+                if n:
+                    at = np.repeat(np.searchsorted(table[0], keys), np.where(texts_each, texts_each, 1))
+                    logs = table[2][at]
+                    if among_trusted:
+                        logs = np.where(table[1][at] == counts, table[3][at], logs)
+                    sums = np.bincount(texts_of, -logs * counts)
+                yield pa.RecordBatch.from_pydict({
+                    "block": [row["block"]], "digests": [row["digests"]], "sums": [sums.astype(np.float32).tobytes()],
+                })
+
+    def add_up(group: pa.Table) -> pa.Table:
+        # Blocks of equal texts share a name; each has sent its digests once.
+        digests = [d for d in group["digests"].to_pylist() if d is not None]
+        nats = np.zeros(len(digests[0]) // 16)
+        for part in group["sums"].to_pylist():
+            sums = np.frombuffer(part, np.float32)
+            nats[: len(sums)] += sums
+        names = [digests[0][i : i + 16] for i in range(0, len(digests[0]), 16)]
+        return pa.table({"digest": pa.array(names, pa.binary()), "nats": nats / len(digests)})
+
+    found = (
+        packed.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", F.col("block").asc_nulls_first())
+        .mapInArrow(look_up, "block binary, digests binary, sums binary")
+    )
+    sums = found.groupBy("block").applyInArrow(add_up, "digest binary, nats double")
+    return materialize(sums.groupBy("digest").agg(F.max("nats").alias("nats")))
 
-        return score
 
-    return map_texts(column, prepare, {"chars": "bigint", "nats": "double"})
+def _scored(df: DataFrame, text_col: str, scores: DataFrame) -> DataFrame:
+    """All columns of ``df``, plus ``_chars`` and ``_nats`` of its texts."""
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    rows = df.withColumn("_digest", F.unhex(F.md5(text))).withColumn("_chars", F.char_length(text).cast("bigint"))
+    scores = scores.select(F.col("digest").alias("_digest"), F.col("nats").alias("_nats"))
+    return join_small(rows, scores, "_digest", "left").drop("_digest")
 
 
 @dataclass
@@ -191,14 +350,15 @@ def fit_quality(
 
     Of a language's trusted texts, the median rate (negative log-probability per character) is
     usual, and the highest acceptable one lies ``MARGIN`` times as far above it as the 99th
-    percentile does.
+    percentile does. The trusted texts are scored as if the model had not learned from them.
     """
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     ids = trusted_ids.select(F.col(id_col).alias("id")).where("id IS NOT NULL").distinct()
     trusted = join_small(rows, ids, "id", "left_semi")
     ngrams = fit_perplexity(trusted)
-    scored = stored(trusted.select("lang", surprise(F.col("text"), ngrams).alias("s")), "trusted-texts")
-    scored = scored.select("lang", "s.*").where("chars > 0")
+    scored = _scored(trusted, "text", surprise(trusted, ngrams, among_trusted=True))
+    scored = stored(scored.select("lang", F.col("_chars").alias("chars"), F.col("_nats").alias("nats")), "trusted-texts")
+    scored = scored.where("chars > 0")
 
     rate, enough = F.col("nats") / F.col("chars"), F.count("*") >= MIN_TRUSTED
     usual = scored.groupBy("lang").agg(F.percentile_approx(rate, 0.5).alias("usual"), enough.alias("enough"))
@@ -222,9 +382,10 @@ def judge_quality(df: DataFrame, model: QualityModel, text_col: str = "text", la
     ``quality`` is replaced.
     """
     limits = model.limits.select(F.col("lang").alias("_lang"), F.col("usual").alias("_usual"), F.col("highest").alias("_highest"))
-    scored = df.withColumn("quality", surprise(F.col(text_col), model.ngrams)).withColumn("_lang", F.col(lang_col))
+    scores = surprise(df.select(F.col(text_col).alias("text")), model.ngrams)
+    scored = _scored(df, text_col, scores).withColumn("_lang", F.col(lang_col))
     joined = join_small(scored, limits, "_lang", "left")
-    chars, nats = F.col("quality.chars"), F.col("quality.nats")
+    chars, nats = F.col("_chars"), F.col("_nats")
     usual = F.coalesce("_usual", F.lit(model.usual).cast("double"))
     highest = F.coalesce("_highest", F.lit(model.highest).cast("double"))
     rate = (nats + PRIOR_CHARS * usual) / (chars + PRIOR_CHARS)
@@ -234,4 +395,4 @@ def judge_quality(df: DataFrame, model: QualityModel, text_col: str = "text", la
         highest.alias("highest"),
         ((chars > 0) & F.coalesce(rate <= highest, F.lit(True))).alias("kept"),
     )
-    return joined.withColumn("quality", judged).drop("_lang", "_usual", "_highest")
+    return joined.withColumn("quality", judged).drop("_lang", "_usual", "_highest", "_chars", "_nats")

@@ -80,7 +80,13 @@ def test_perplexity_sums_to_one_and_keeps_trusted_text(spark):
     bad = [(100, "XQ## ZZ%% QJ## !!", "en"), (101, "", "en"), (102, None, None)]
     docs = spark.createDataFrame(good + bad, "doc_id long, text string, lang string")
     model = perplexity.fit_quality(docs, docs.where("doc_id < 80"))
-    sums = np.exp(perplexity.log_probabilities(model.ngrams).astype(float)).reshape(-1, perplexity.SYMBOLS).sum(axis=1)
+    # After each context: every character of the trusted texts, and one that stands for all others.
+    seen = sorted({c for _, text, _ in good for c in text})
+    contexts = ["the ", "he c", "\n\n\n\n", "zzzz", "漢字漢字"]
+    ngrams = spark.createDataFrame([(a + b,) for a in contexts for b in [*seen, "Ж"]], "ngram string")
+    found = {r.ngram: r.probability for r in perplexity.probabilities(ngrams, model.ngrams).collect()}
+    others = perplexity.CODE_POINTS - len(seen)
+    sums = [sum(found[a + b] for b in seen) + others * found[a + "Ж"] for a in contexts]
     assert np.allclose(sums, 1, atol=1e-5)
     kept = {r.doc_id for r in perplexity.judge_quality(docs, model).where("quality.kept").collect()}
     assert kept == set(range(80))
@@ -88,6 +94,16 @@ def test_perplexity_sums_to_one_and_keeps_trusted_text(spark):
     assert perplexity.judge_quality(docs, untrained).where("quality.kept").count() == 81
 
 
+def test_perplexity_tells_letters_of_other_scripts_apart(spark):
+    """The made-up second text moves each letter by 26 code points, the third changes all digits."""
+    text = "".join(chr(0x4E00 + i * 7 % 90) for i in range(200)) + " 1212" * 20
+    moved = "".join(chr(ord(c) + 26) if c > "z" else c for c in text)
+    docs = spark.createDataFrame([(i, t, "zh") for i, t in enumerate([text, moved, text.replace("12", "97")])], "doc_id long, text string, lang string")
+    judged = perplexity.judge_quality(docs, perplexity.fit_quality(docs, docs.where("doc_id = 0")))
+    found = {r.doc_id: r.quality.perplexity for r in judged.collect()}
+    assert found[1] > 2 * found[0] and found[2] > 2 * found[0]
+
+
 def test_toxicity_learns_a_pair_of_terms():
     """Either term alone is harmless; both together are not."""
     rows = [[1], [2], [1, 2], [3]] * 100
