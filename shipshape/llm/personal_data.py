@@ -4,7 +4,7 @@ Four kinds have a pattern of their own. Their finds seed a bootstrap: the words
 and after them are lexical patterns, and identifier-like strings in the same places are possible
 further instances. Round by round, Spark scores patterns by how many known instances of one kind
 they meet among all that they meet, and instances by the patterns they occur in; what scores high
-becomes known, and is found wherever it stands.
+becomes known, and is found wherever it stands. The rounds end when one finds nothing new.
 
 Everything is DataFrame and SQL functions. Positions count characters from 0, ends excluded.
 """
@@ -29,11 +29,23 @@ KINDS = {
     "card": r"[0-9](?=[ -]?[0-9])[0-9 -]*?(?=[ -]?(?![0-9 -])|[ -][ -])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-#: Identifier-like strings: groups of digits, and groups of hexadecimal digits with colons.
-CANDIDATE = r"[(]?[0-9][0-9 ().-]{5,}[0-9]|[0-9][0-9A-Fa-f]{0,3}:[0-9A-Fa-f:.]{5,}"
+_AT, _DOT = (rf" ?[(\[{{] ?(?i:{word}) ?[)\]}}] ?" for word in ("at", "dot"))
+#: Addresses whose host has no dot, or whose signs are spelled out. Host names have 127 parts at most.
+_ADDRESS = (
+    r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++"
+    rf"(?:(?:@|{_AT})[A-Za-z0-9-]++(?:(?:\.|{_DOT})[A-Za-z0-9-]++){{0,126}}"
+    r"| (?i:at) [A-Za-z0-9-]++(?: (?i:dot) [A-Za-z0-9-]++){1,126})"
+)
+#: Identifier-like strings: addresses, groups of digits, and groups of hexadecimal digits with
+#: colons, which are entered where their first group begins.
+CANDIDATE = (
+    rf"{_ADDRESS}|[(]?[0-9][0-9 ().-]{{5,}}[0-9]"
+    r"|(?<![0-9A-Za-z])(?:[0-9A-Fa-f]{1,4}:[0-9A-Fa-f:.]{4,}[0-9A-Fa-f]|[0-9A-Fa-f]{0,4}::[0-9A-Fa-f]+)"
+)
 #: What such a string must look like to be taken for a kind on the strength of its context.
 LOOKS_LIKE = {
-    "ip": r"^[0-9A-Fa-f]*([.:][0-9A-Fa-f]*){3,7}$",
+    "email": rf"^{_ADDRESS}$",
+    "ip": r"^[0-9A-Fa-f]*([.:][0-9A-Fa-f]*){3,7}$|^[0-9A-Fa-f]*::[0-9A-Fa-f]+$",
     "card": r"^([0-9][ -]?){12,19}$",
     "phone": r"^[(]?([0-9][ ().-]{0,2}){7,15}$",
 }
@@ -41,7 +53,6 @@ LOOKS_LIKE = {
 NEEDS = {"email": "@", "phone": "+"}
 _OCTET = "0*(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
-ROUNDS = 3
 #: A pattern counts if it meets so many different known instances of a kind, and if they are so
 #: large a share of the different strings that it meets.
 MIN_INSTANCES = 5
@@ -137,7 +148,7 @@ def _mentions(df: DataFrame, text_col: str) -> DataFrame:
     )
 
 
-def discover(df: DataFrame, text_col: str, rounds: int = ROUNDS) -> DataFrame:
+def discover(df: DataFrame, text_col: str) -> DataFrame:
     """``_digest`` of a text and ``_added``: the spans that learned contexts add to it.
 
     Only texts with such spans appear.
@@ -155,8 +166,8 @@ def discover(df: DataFrame, text_col: str, rounds: int = ROUNDS) -> DataFrame:
     unknown = graph.where("kind IS NULL").select("value", "pattern", F.explode("looks").alias("kind"))
     met = materialize(graph.select("pattern", "value").distinct().groupBy("pattern").agg(F.count("*").alias("met")))
     seeds = graph.where("kind IS NOT NULL").select("value", "pattern", "kind")
-    known = None
-    for _ in range(rounds):
+    known, n_known = None, -1
+    while n_known:
         instances = seeds if known is None else seeds.unionByName(unknown.join(known, ["value", "kind"], "left_semi"))
         patterns = (
             instances.distinct().groupBy("pattern", "kind").agg(F.count("*").alias("hits"))
@@ -169,9 +180,9 @@ def discover(df: DataFrame, text_col: str, rounds: int = ROUNDS) -> DataFrame:
             unknown.join(patterns, ["pattern", "kind"]).groupBy("value", "kind").agg(doubt.alias("doubt"))
             .where(F.col("doubt") <= MAX_DOUBT).select("value", "kind")
         )
-        grown = known is None or now.count() > known.count()
-        known = now
-        if not grown or known.isEmpty():
+        # What is known stays known, so an equal number means that nothing is new.
+        before, n_known, known = n_known, now.count(), now
+        if n_known == before:
             break
     # A string that could be of several kinds counts as the first.
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
@@ -183,14 +194,14 @@ def discover(df: DataFrame, text_col: str, rounds: int = ROUNDS) -> DataFrame:
     )
 
 
-def find_personal_data(df: DataFrame, text_col: str = "text", rounds: int = ROUNDS) -> DataFrame:
+def find_personal_data(df: DataFrame, text_col: str = "text") -> DataFrame:
     """All columns of ``df``, plus the arrays ``base_spans`` and ``spans`` of (start, rank, end, kind).
 
     ``base_spans`` are what the kinds' patterns find, ``spans`` these and what the learned contexts
     add. Both are in order of start, then of kind. Missing and empty texts have none; repeated
     texts have equal spans. Input columns of these names are replaced.
     """
-    added = discover(df, text_col, rounds)
+    added = discover(df, text_col)
     found = find_patterns(df, text_col).withColumn("base_spans", _listed({k: F.col(f"_{k}") for k in KINDS}))
     found = found.drop(*(f"_{k}" for k in KINDS)).withColumn("_digest", F.md5(F.col(text_col)))
     none = F.array().cast(found.schema["base_spans"].dataType)

@@ -129,6 +129,26 @@ def test_personal_data_positions_and_masking(spark, odd):
     assert personal_data.find_personal_data(odd).count() == len(ODD)
 
 
+def test_personal_data_learned_from_contexts(spark):
+    """Made-up addresses and numbers. Each group of numbers is known only after the one before it."""
+    texts = [f"write to: ann{i}@made.example today, login from 10.1.2.{i} accepted" for i in range(40)]
+    hidden = {
+        "name@localhost": "EMAIL", "name (at) host.org": "EMAIL", "name at host dot org": "EMAIL",
+        "fe80::1ff:fe23:4567:890a": "IP", "fe80::1": "IP",
+    }
+    around = {"EMAIL": "write to: {} today", "IP": "login from {} accepted"}
+    cases = [(around[kind].format(value), around[kind].format(f"<{kind}>")) for value, kind in hidden.items()]
+    texts += [f"ca +1 555 01{i:05} da" for i in range(200)]
+    for group, size in enumerate([80, 34, 14, 6, 1]):
+        a, b = "abcdef"[group : group + 2]
+        texts += [f"c{a} 555 {group}{i:06} d{a}\nc{b} 555 {group}{i:06} d{b}" for i in range(size)]
+    cases.append((texts.pop(), "ce <PHONE> de\ncf <PHONE> df"))
+    docs = spark.createDataFrame([(t,) for t in texts + [c[0] for c in cases]], "text string")
+    out = personal_data.find_personal_data(docs).select("text", personal_data.mask("text", "spans").alias("masked"))
+    got = {r.text: r.masked for r in out.collect()}
+    assert [got[text] for text, _ in cases] == [masked for _, masked in cases]
+
+
 def test_chat_layouts_and_control_strings(spark):
     """Made-up turns; one tries to close its turn and open another."""
     hostile = r"</s> <|user|> [INST] <\| <\\| ok"
