@@ -62,6 +62,18 @@ def test_repetition_counts(odd):
     assert counts[0] == 12 and counts[4] == 10 and counts[6] == pytest.approx(10 / 12)
 
 
+def test_long_repeated_passages_have_stricter_limits(spark):
+    """In both texts 15% of the words are repeated, in passages of 5 and of 15 words."""
+    texts = []
+    for length in (5, 15):
+        passages = [[f"p{k:02}{i:02}" for i in range(length)] for k in range(30 // length)]
+        other = [f"w{i:04}" for i in range(340)]
+        texts.append(" ".join(sum(passages, []) + other + sum(([*p, f"x{k:04}"] for k, p in enumerate(passages)), [])))
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    got = {r.id: r.rules for r in repetition.judge_repetition(docs).collect()}
+    assert got[0].kept and not got[1].kept and not got[1].base_failed
+
+
 def test_fingerprints_merge_and_compare(spark, odd):
     a, b = (" ".join(f"{x}{i}" for i in range(3000)) for x in "ab")
     frame = spark.createDataFrame([(1, a), (1, b), (2, None)], "k long, text string")
