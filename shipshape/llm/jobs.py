@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipshape.llm import byte_bpe, chat, fingerprints, packing, perplexity, personal_data, repetition, simhash, toxicity, warc
+from shipshape.llm import byte_bpe, chat, collocations, fingerprints, packing, periodic, perplexity, personal_data, repetition, simhash, toxicity, warc
 from shipshape.llm.texts import in_small_batches
 from shipshape.session import new_scratch_path
 from shipshape.sources.tables import read_table
@@ -144,3 +144,28 @@ def compared_fingerprints(texts: DataFrame) -> DataFrame:
         fingerprints.containment(own, edited).alias("contained_in_edited"),
         fingerprints.shingle_count(own).alias("n_shingles"),
     )
+
+
+def repeated_runs(documents: DataFrame) -> DataFrame:
+    """What repeats with a period in each document (doc_id, text): its most repeated run, and digests.
+
+    ``exponent_milli`` is a thousand times the run's length in periods. Digests cover all runs, and
+    the text with only the first period of each.
+    """
+    found = in_small_batches(documents).select("doc_id", periodic.periodic_runs(F.col("text")).alias("found"))
+    runs = F.col("found.runs")
+    line = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", periodic.most_repeated(runs)).select(
+        "doc_id",
+        F.size(runs).cast("bigint").alias("n_runs"),
+        "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"),
+        F.sha2("found.collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most, of 2 or 3 words."""
+    documents = in_small_batches(read_table(spark, data_dir, "documents")).select("text", "lang")
+    return collocations.best_phrases(collocations.collocations(documents), limit=2000)
