@@ -57,7 +57,7 @@ def normal_cdf(x: Column) -> Column:
     return F.lit(0.5) * erfc(-x / F.lit(math.sqrt(2.0)))
 
 
-def _linear(beta: np.ndarray, columns: list[str]) -> Column:
+def linear(beta: np.ndarray, columns: list[str]) -> Column:
     """The linear predictor x·β."""
     eta = F.lit(float(beta[0])) * F.col(columns[0])
     for b, c in zip(beta[1:], columns[1:]):
@@ -65,11 +65,11 @@ def _linear(beta: np.ndarray, columns: list[str]) -> Column:
     return eta
 
 
-def _row_terms(df: DataFrame, beta: np.ndarray, columns: list[str], link: str) -> DataFrame:
+def row_terms(df: DataFrame, beta: np.ndarray, columns: list[str], link: str) -> DataFrame:
     """Add ``__eta``, ``__lam`` (gradient weight), ``__w`` (information weight), ``__ll``."""
     y = F.col("__label")
     q = F.lit(2.0) * y - F.lit(1.0)
-    with_eta = df.withColumn("__eta", _linear(beta, columns))
+    with_eta = df.withColumn("__eta", linear(beta, columns))
     eta = F.col("__eta")
     z = q * eta
     if link == "logit":
@@ -97,7 +97,7 @@ def _row_terms(df: DataFrame, beta: np.ndarray, columns: list[str], link: str) -
     )
 
 
-def _gramian(rows: DataFrame) -> np.ndarray:
+def gramian(rows: DataFrame) -> np.ndarray:
     """XᵀX of the rows' columns: one tree aggregation of BLAS rank-one updates on the executors.
 
     The rows are handed to MLlib's distributed row matrix inside the JVM, so none passes
@@ -124,7 +124,7 @@ class StepStatistics:
             return unit * np.linalg.lstsq(scaled, unit * self.gradient, rcond=None)[0]
 
 
-def _step_statistics(rows: DataFrame, columns: list[str]) -> StepStatistics:
+def step_statistics(rows: DataFrame, columns: list[str]) -> StepStatistics:
     """The log-likelihood, the gradient Σλx and the information Σw·xxᵀ from one Gramian pass.
 
     A row enters with s·x, λ/s and ll/s, where s = √w. So the Gramian holds Σw·xxᵀ, beside it
@@ -136,7 +136,7 @@ def _step_statistics(rows: DataFrame, columns: list[str]) -> StepStatistics:
         (F.col("__lam") / F.col("__s")).alias("__lam"),
         (F.col("__ll") / F.col("__s")).alias("__ll"),
     )
-    g = _gramian(scaled)
+    g = gramian(scaled)
     return StepStatistics(float(g[0, p + 1]), g[:p, p], g[:p, :p])
 
 
@@ -145,7 +145,7 @@ def check_full_rank(df: DataFrame, columns: list[str], names: list[str] | None =
 
     The message names all-zero terms (a level absent from the fitted rows) when there are any.
     """
-    _require_full_rank(_gramian(df.select(*columns)), names or columns)
+    _require_full_rank(gramian(df.select(*columns)), names or columns)
 
 
 def _require_full_rank(g: np.ndarray, names: list[str]) -> None:
@@ -207,7 +207,7 @@ class BinaryFit:
     def probability(self) -> Column:
         """Fitted P(label = 1) as an expression over the design columns."""
         columns = [term_column(i) for i in range(len(self.terms))]
-        eta = _linear(self.coef, columns)
+        eta = linear(self.coef, columns)
         if self.link == "logit":
             return F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
         return normal_cdf(eta)
@@ -233,7 +233,7 @@ def fit_binary(df: DataFrame, label: str, terms: list[str], link: str) -> Binary
         history = []
         steps = 0
         for steps in range(1, MAX_NEWTON_STEPS + 1):
-            stats = _step_statistics(_row_terms(data, beta, columns, link), columns)
+            stats = step_statistics(row_terms(data, beta, columns, link), columns)
             if steps == 1:
                 # At β = 0 every row has the same weight (1/4 for logit, 2/π for probit),
                 # so the first information matrix is a multiple of XᵀX.
@@ -248,7 +248,7 @@ def fit_binary(df: DataFrame, label: str, terms: list[str], link: str) -> Binary
                 break
         # After a converged step the estimate moved by less than the tolerance, so the step's
         # statistics already describe it; otherwise they are recomputed at the last estimate.
-        final = stats if converged else _step_statistics(_row_terms(data, beta, columns, link), columns)
+        final = stats if converged else step_statistics(row_terms(data, beta, columns, link), columns)
     finally:
         data.unpersist()
     try:
