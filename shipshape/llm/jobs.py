@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipshape.llm import byte_bpe, chat, collocations, fingerprints, packing, periodic, perplexity, personal_data, repetition, simhash, toxicity, warc
+from shipshape.llm import byte_bpe, chat, collocations, fingerprints, language_model, packing, periodic, perplexity, personal_data, repetition, simhash, toxicity, warc
 from shipshape.llm.texts import in_small_batches
 from shipshape.session import new_scratch_path
 from shipshape.sources.tables import read_table
@@ -169,3 +169,18 @@ def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2000 phrases of each language whose words belong together most, of 2 or 3 words."""
     documents = in_small_batches(read_table(spark, data_dir, "documents")).select("text", "lang")
     return collocations.best_phrases(collocations.collocations(documents), limit=2000)
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a language model that has not seen a seventh of them.
+
+    ``base_score`` is that by word counts alone, and ``held_out`` marks the documents not learned from.
+    """
+    documents = in_small_batches(read_table(spark, data_dir, "documents")).select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    model = language_model.fit_language_model(documents.where(~held_out))
+    found = F.col("likelihood")
+    return language_model.score_texts(documents, model).select(
+        "doc_id", held_out.alias("held_out"), found["tokens"].alias("n_tokens"), found["known"].alias("n_known"),
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"), found["base"].alias("base_score"), found["score"].alias("score"),
+    )

@@ -73,3 +73,22 @@ def lines(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     out[is_word] = data
     out[~is_word] = ord("\n")
     return out, begins
+
+
+def gathered(batches: Iterator[pa.RecordBatch], column: int, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts in ``column`` have about ``max_bytes``.
+
+    Texts are never cut, so a longer one is passed on when it comes.
+    """
+    held, size = [], 0
+    for batch in batches:
+        at = 0
+        for part in slices_of(batch.column(column), max_bytes):
+            held.append(batch.slice(at, len(part)))
+            at += len(part)
+            size += int(text_bytes(part)[1][-1])
+            if size >= max_bytes:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
