@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipshape.functions.text import upper_key
@@ -48,3 +48,43 @@ def lookup_join(
 def attach_by_key(target: DataFrame, source: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Bring columns of ``source`` onto the rows of ``target`` that share its unique ``key``."""
     return target.join(source.select(key, *columns), key, "left")
+
+
+def latest_before(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: Column,
+    right_key: Column,
+    left_time: Column,
+    right_time: Column,
+    tie: str,
+    columns: dict[str, Column],
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Each ``left`` row with ``columns`` of one ``right`` row of the same key: the latest not after it.
+
+    If all are later, it is the earliest one. Of rows at the same time, that with the smallest
+    ``tie`` counts. Rows without a key or time, or without a match, get missing values; the number
+    of rows never changes.
+
+    Every right row is given the stretch of time for which it is the answer. Stretches of a key don't
+    overlap, so a plain join with a range condition finds at most one. The right side is broadcast if
+    its row count is within bound.
+    """
+    events = right.select(right_key.alias("__key"), right_time.alias("__at"), F.col(tie).alias("__tie"), F.struct(
+        *[c.alias(name) for name, c in columns.items()]
+    ).alias("__found")).where("__key IS NOT NULL AND __at IS NOT NULL")
+    first = events.groupBy("__key", "__at").agg(F.min_by("__found", "__tie").alias("__found"))
+    ordered = Window.partitionBy("__key").orderBy("__at")
+    stretches = materialize(first.select(
+        "__key", "__found",
+        F.when(F.row_number().over(ordered) > 1, F.col("__at")).alias("__from"),
+        F.lead("__at").over(ordered).alias("__until"),
+    ))
+    side = F.broadcast(stretches) if stretches.count() <= max_broadcast_rows else stretches
+    rows = left.withColumn("__own_key", left_key).withColumn("__time", left_time)
+    inside = F.expr(
+        "__own_key = __key AND __time IS NOT NULL AND (__from IS NULL OR __from <= __time) "
+        "AND (__until IS NULL OR __time < __until)"
+    )
+    return rows.join(side, inside, "left").select(*left.columns, *[F.col(f"__found.{name}").alias(name) for name in columns])

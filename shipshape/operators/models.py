@@ -206,11 +206,15 @@ class BinaryFit:
 
     def probability(self) -> Column:
         """Fitted P(label = 1) as an expression over the design columns."""
-        columns = [term_column(i) for i in range(len(self.terms))]
-        eta = linear(self.coef, columns)
-        if self.link == "logit":
-            return F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
-        return normal_cdf(eta)
+        return fitted_probability(self.coef, self.link)
+
+
+def fitted_probability(coef: np.ndarray, link: str) -> Column:
+    """P(label = 1) under these coefficients, one for each design column."""
+    eta = linear(coef, [term_column(i) for i in range(len(coef))])
+    if link == "logit":
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+    return normal_cdf(eta)
 
 
 def fit_binary(df: DataFrame, label: str, terms: list[str], link: str) -> BinaryFit:

@@ -172,7 +172,7 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Write the export as UTF-8 CSV with a header and return it read back from the files.
 
     NULL is written as an empty field and the empty string as ``""``; reading back with a
-    null marker that never occurs keeps the two apart.
+    null marker that never occurs keeps the two apart. Texts may hold line breaks.
     """
     csv_sink(df, path)
     spark = df.sparkSession
@@ -180,6 +180,7 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("multiLine", True)
         .option("escape", '"')
         .option("nullValue", "\u0001")
         .option("ignoreLeadingWhiteSpace", False)

@@ -7,15 +7,19 @@ travelling alone, title, age band and log fare.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shipshape.functions.bands import AGE_BAND_LABELS, band_ordinal
 from shipshape.functions.text import closest_valid, extract_title
 from shipshape.operators.aggregates import binned_rate, rate
+from shipshape.operators.bootstrap import metric_intervals
 from shipshape.operators.clean import TYPO_CUTOFF, fix_typos
 from shipshape.operators.features import FeatureSpec, fit_design, stratified_split
-from shipshape.operators.impute import column_modes, fit_median_fill, impute_group_median
+from shipshape.operators.impute import MedianFill, column_modes, group_medians, impute_group_median
+from shipshape.operators.quantiles import exact_median
 from shipshape.plans import tables
 from shipshape.plans.cleaning import (
     CLEAN_COLUMNS,
@@ -28,10 +32,10 @@ from shipshape.plans.cleaning import (
     male_female,
     write_report,
 )
-from shipshape.plans.modelling import KEY, Prepared, evaluation, fit_models, test_predictions
+from shipshape.plans.modelling import KEY, LINKS, Prepared, evaluation, fit_models, test_predictions
 from shipshape.plans.validity import null_impossible
 from shipshape.operators.metrics import confusion_matrix
-from shipshape.session import materialize, new_scratch_path
+from shipshape.session import join_small, materialize, new_scratch_path
 from shipshape.sources.csv import is_missing_token, read_csv_text
 
 DECIMAL_NUMBER = r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"
@@ -52,25 +56,62 @@ def refill_ages(df: DataFrame) -> DataFrame:
     return impute_group_median(null_impossible(df).drop("age_nulled", "fare_nulled"), "Age", "Pclass", "Sex")
 
 
-def features(manifest: DataFrame) -> DataFrame:
-    """One row per record, ready for analysis; only Survived, AgeGroup and Barco have gaps.
+@dataclass
+class FeatureFills:
+    """What the feature table takes from the records it was fitted on, for any other records.
 
-    Ages are filled by class and sex as recorded, before gaps in those two are filled.
+    ``ages`` has the median age of each class and sex. All else is a value for each column.
     """
-    rows = manifest.select(*CLEAN_COLUMNS, extract_title(F.col("Name")).alias("Title"))
+
+    modes: dict[str, str | None]
+    medians: dict[str, float | None]
+    any_age: float | None
+    ages: DataFrame
+
+    def transform(self, records: DataFrame) -> DataFrame:
+        """One row per record, ready for analysis; only Survived, AgeGroup and Barco have gaps.
+
+        Ages are filled by class and sex as recorded, before gaps in those two are filled. A row
+        depends on no other row of ``records``.
+        """
+        known = _known_ages(_titled(records))
+        ages = self.ages.select(F.col("Pclass").alias("__class"), F.col("Sex").alias("__sex"), F.col("median").alias("__age"))
+        rows = join_small(known, ages, (F.col("Pclass") == F.col("__class")) & (F.col("Sex") == F.col("__sex")), "left")
+        rows = rows.withColumn("Age", F.coalesce("Age", "__age", F.lit(self.any_age).cast("double"))).drop("__class", "__sex", "__age")
+        filled = MedianFill(self.medians).transform(rows)
+        filled = filled.withColumns({c: F.coalesce(F.col(c), F.lit(m).cast("string")) for c, m in self.modes.items()})
+        size = F.col("SibSp") + F.col("Parch") + 1
+        return add_age_band(filled).select(
+            "PassengerId", "Survived", "Pclass", "Sex", "Age", "AgeGroup", "SibSp", "Parch",
+            size.alias("FamilySize"), F.when(size == 1, 1).otherwise(0).alias("IsAlone"),
+            "Fare", F.log1p("Fare").alias("LogFare"), "Embarked", "Title", "Barco",
+        )
+
+
+def _titled(records: DataFrame) -> DataFrame:
+    return records.select(*CLEAN_COLUMNS, extract_title(F.col("Name")).alias("Title"))
+
+
+def _known_ages(rows: DataFrame) -> DataFrame:
+    """Rows with typos corrected, and impossible ages and fares missing."""
+    return null_impossible(fix_typos(rows, TYPO_RULES, TYPO_CUTOFF)).drop("age_nulled", "fare_nulled")
+
+
+def fit_features(records: DataFrame) -> FeatureFills:
+    """Learns the fills of the feature table from ``records``."""
+    rows = _titled(records)
     modes = column_modes(rows, ["Sex", "Embarked", "Title"])
     for c, valid in TYPO_RULES.items():
         modes[c] = closest_valid(modes[c], valid, TYPO_CUTOFF)
-    medians = fit_median_fill(rows, ["Pclass", "SibSp", "Parch"])
-    fares = fit_median_fill(rows.where("Fare >= 0"), ["Fare"])
-    filled = fares.transform(medians.transform(refill_ages(fix_typos(rows, TYPO_RULES, TYPO_CUTOFF))))
-    filled = filled.withColumns({c: F.coalesce(F.col(c), F.lit(m).cast("string")) for c, m in modes.items()})
-    size = F.col("SibSp") + F.col("Parch") + 1
-    return add_age_band(filled).select(
-        "PassengerId", "Survived", "Pclass", "Sex", "Age", "AgeGroup", "SibSp", "Parch",
-        size.alias("FamilySize"), F.when(size == 1, 1).otherwise(0).alias("IsAlone"),
-        "Fare", F.log1p("Fare").alias("LogFare"), "Embarked", "Title", "Barco",
-    )
+    known = _known_ages(rows)
+    medians = exact_median(known, ["Pclass", "SibSp", "Parch", "Fare", "Age"])
+    any_age = medians.pop("Age")
+    return FeatureFills(modes, medians, any_age, materialize(group_medians(known, "Age", "Pclass", "Sex")))
+
+
+def features(manifest: DataFrame) -> DataFrame:
+    """The feature table of these records, with fills learned from them."""
+    return fit_features(manifest).transform(manifest)
 
 
 def clean_rows_nulling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,18 +155,23 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return features(tables.manifest(spark, data_dir))
 
 
+def prepare_engineered(rows: DataFrame) -> Prepared:
+    """The design of the engineered model from feature table ``rows``, encoded by its training rows."""
+    labelled = rows.where("Survived IS NOT NULL")
+    rows = materialize(stratified_split(labelled, "Survived", KEY))
+    rows = male_female(rows).where(F.col("Embarked").isin(TYPO_RULES["Embarked"]))
+    encoder = fit_design(rows.where("NOT is_test"), ENGINEERED)
+    design = materialize(encoder.transform(rows, [KEY, "Survived", "is_test"]))
+    return Prepared("Survived", ENGINEERED, encoder, design)
+
+
 def engineered_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of both links on family size, travelling alone and title beside the basics.
 
     Test metrics, fit statistics and the confusion matrix are written as CSV into a new folder
     under the checkpoint root.
     """
-    labelled = features(tables.manifest(spark, data_dir)).where("Survived IS NOT NULL")
-    rows = materialize(stratified_split(labelled, "Survived", KEY))
-    rows = male_female(rows).where(F.col("Embarked").isin(TYPO_RULES["Embarked"]))
-    encoder = fit_design(rows.where("NOT is_test"), ENGINEERED)
-    design = materialize(encoder.transform(rows, [KEY, "Survived", "is_test"]))
-    prep = Prepared("Survived", ENGINEERED, encoder, design)
+    prep = prepare_engineered(features(tables.manifest(spark, data_dir)))
     fits = fit_models(prep)
     folder = new_scratch_path(spark, "engineered-model")
     write_report(evaluation(prep, fits), f"{folder}/metrics")
@@ -137,6 +183,21 @@ def engineered_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def auc_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How certain the test metrics of both links are, and whether the two really differ.
+
+    ``low`` and ``high`` hold 95% of the values that other test rows of the same kind would give.
+    """
+    prep = prepare_engineered(features(tables.manifest(spark, data_dir)))
+    scores = [fit.probability().alias(link) for link, fit in fit_models(prep).items()]
+    rows = materialize(prep.test.select(KEY, "Survived", *scores))
+    found = metric_intervals(rows, "Survived", KEY, {link: link for link in LINKS})
+    return spark.createDataFrame(
+        [(model, metric, *values) for model, metrics in found.items() for metric, values in metrics.items()],
+        "model string, metric string, estimate double, low double, high double",
+    )
+
+
 def outlier_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records exceed the fixed thresholds of ``WATCHED``."""
     counts = tables.manifest(spark, data_dir).agg(

@@ -15,6 +15,8 @@ where it left off and its final output equals that of an uninterrupted run.
   the batch id, replacing them on replay, so a batch retried after a failure is written once.
 * :func:`start_survival_rates` maintains survival counts by class and sex; every micro-batch
   writes the complete, updated counts as a new version, and readers take the newest.
+* :func:`start_outlier_fences` maintains the interquartile fences of age and fare by class. Its state
+  is one mergeable quantile sketch per class and column, however many records arrive.
 """
 
 from __future__ import annotations
@@ -38,6 +40,10 @@ STREAM_CLEAN_COLUMNS = [
 ]
 
 
+# Size of the quantile sketches. A quantile's rank is then off by about 0.02% of the values.
+SKETCH_SIZE = 32_768
+
+
 @dataclass(frozen=True)
 class StreamPaths:
     """Where a streaming job reads, writes and keeps its progress."""
@@ -166,6 +172,56 @@ def start_survival_rates(
     return _trigger(writer, available_now).start()
 
 
+def outlier_sketches(rows: DataFrame) -> DataFrame:
+    """Per class and column (Age, Fare): how many possible values arrived, and a sketch of them.
+
+    Ages from 0 to 100 and fares of 0 or more count, of records with a class.
+    """
+    age, fare = F.col("Age"), F.col("Fare")
+    values = F.array(
+        F.struct(F.lit("Age").alias("column_name"), F.when(age.between(0, 100), age).alias("value")),
+        F.struct(F.lit("Fare").alias("column_name"), F.when((fare >= 0) & ~F.isnan(fare), fare).alias("value")),
+    )
+    kept = rows.where(F.col("Pclass").isNotNull()).select("Pclass", F.inline(values)).where(F.col("value").isNotNull())
+    return kept.groupBy("Pclass", "column_name").agg(
+        F.count("*").alias("n"), F.kll_sketch_agg_double("value", F.lit(SKETCH_SIZE)).alias("sketch")
+    )
+
+
+def start_outlier_fences(
+    spark: SparkSession, paths: StreamPaths, files_per_batch: int | None = None, available_now: bool = True
+) -> StreamingQuery:
+    """Keep the table at ``paths.output`` equal to the current quartiles of age and fare by class."""
+    sketches = outlier_sketches(first_deliveries(landing_stream(spark, paths.landing, files_per_batch)))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        quartiles = [F.kll_sketch_get_quantile_double("sketch", F.lit(p)).alias(q) for q, p in (("q1", 0.25), ("q3", 0.75))]
+        rows = batch.select("Pclass", "column_name", "n", *quartiles)
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{paths.output}/version={batch_id}")
+
+    writer = (
+        sketches.writeStream.outputMode("complete")
+        .foreachBatch(write_batch)
+        .option("checkpointLocation", paths.checkpoint)
+    )
+    return _trigger(writer, available_now).start()
+
+
+def read_outlier_fences(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The newest quartiles, with the fences 1.5 interquartile ranges beyond them."""
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    return newest_version(spark, paths).select(
+        "Pclass", "column_name", "n", "q1", "q3", (F.col("q1") - reach).alias("lower"), (F.col("q3") + reach).alias("upper")
+    )
+
+
+def newest_version(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The rows that the last finished batch wrote."""
+    versions = spark.read.parquet(paths.output)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == F.lit(newest))
+
+
 def read_dedup_output(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The raw table written by :func:`start_dedup`, committed files only."""
     return spark.read.schema(MANIFEST_SCHEMA).parquet(paths.output)
@@ -178,9 +234,7 @@ def read_clean_output(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 def read_survival_rates(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The counts of the newest version, with the survival percentage."""
-    versions = spark.read.parquet(paths.output)
-    newest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == F.lit(newest)).select(
+    return newest_version(spark, paths).select(
         "Pclass", "Sex", "n", "survivors",
         (F.col("survivors") * F.lit(100.0) / F.col("n")).alias("pct_survived"),
     )
