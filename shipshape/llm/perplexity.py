@@ -35,7 +35,7 @@ MIN_TRUSTED = 50
 MARGIN = 3.0
 
 #: Different n-grams that a task gathers before it hands them on.
-NGRAMS_AT_ONCE = 1_000_000
+NGRAMS_AT_ONCE = 200_000
 _FACTORS = [np.uint64(f) for f in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)]
 #: The low bits of an n-gram's key, which are free for the number of a text within its block.
 _PLACE = np.uint64((1 << (ROWS_AT_ONCE - 1).bit_length()) - 1)
