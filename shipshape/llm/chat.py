@@ -1,9 +1,9 @@
 """Formatting chat data of differing layouts with one template, and reading it back.
 
-Records arrive as JSON text in different layouts: a prompt with its response, an instruction with
-input and output, lists of messages. A record's fingerprint is a hash of its nested field paths.
-It selects the layout, which says declaratively where the turns are. The canonical turns are
-written as
+Records arrive as JSON text or as nested columns in different layouts: a prompt with its response, an
+instruction with input and output, lists of messages. A record's fingerprint is a hash of those of its
+nested field paths that can bear turns. It selects the layout, which says declaratively where the
+turns are. The canonical turns are written as
 
     <|role|>
     text</s>
@@ -15,8 +15,11 @@ functions.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 TURNS = "array<struct<role:string,text:string>>"
 
@@ -53,45 +56,68 @@ _BARE = rf"([<\[])(\\*){_CONTROL}"
 _BROKEN = rf"([<\[])\\(\\*){_CONTROL}"
 
 
+#: Every path that some layout reads, in order.
+PATHS = sorted({path for paths in LAYOUTS for path in paths.split(",")})
+#: The longest text that JSON parsing is sure to take.
+LONGEST_JSON_TEXT = 20_000_000
+
+
 def field_paths(record: Column) -> Column:
-    """The field paths of a parsed JSON record, as its type without the types of single values."""
-    return F.regexp_replace(F.schema_of_variant(record), r": (?!OBJECT<|ARRAY<)[A-Z]+(\([0-9,]+\))?", "")
+    """Which of ``PATHS`` a parsed JSON record has, joined by commas; other fields don't count."""
+
+    def has(path: str) -> Column:
+        name, inside, field = path.partition("[].")
+        kind = F.schema_of_variant(F.variant_get(record, f"$.{name}", "variant"))
+        return kind.rlike(rf"^ARRAY<OBJECT<(.*, )?{field}: ") if inside else kind.isNotNull()
+
+    return F.concat_ws(",", *[F.when(has(path), F.lit(path)) for path in PATHS])
 
 
-def _type_of(paths: str) -> str:
-    """``field_paths`` of a record with these paths, at most one list deep."""
-    plain, lists = [], {}
-    for path in paths.split(","):
+def column_paths(kind: T.StructType) -> str:
+    """The same for records that are nested columns, from their type."""
+    found = []
+    for path in PATHS:
         name, inside, field = path.partition("[].")
+        own = kind[name].dataType if name in kind.names else None
         if inside:
-            lists.setdefault(name, []).append(field)
-        else:
-            plain.append(name)
-    fields = plain + [f"{name}: ARRAY<OBJECT<{', '.join(sorted(inner))}>>" for name, inner in lists.items()]
-    return f"OBJECT<{', '.join(sorted(fields))}>"
+            own = own.elementType if isinstance(own, T.ArrayType) else None
+            own = own if isinstance(own, T.StructType) and field in own.names else None
+        found += [path] if own is not None else []
+    return ",".join(found)
 
 
 def canonical_turns(df: DataFrame, record_col: str) -> DataFrame:
     """All columns of ``df``, plus ``layout_id`` and ``turns``, an array of (role, text).
 
-    ``layout_id`` is the hash of the record's field paths. Records of an unknown layout, missing
-    ones and those that are not JSON have null turns. A missing role or text counts as empty.
-    Input columns of these names are replaced.
+    ``layout_id`` is the hash of the record's field paths that can bear turns. Records of an unknown
+    layout, missing ones and those that are not JSON have null turns. A missing role or text counts
+    as empty. Input columns of these names are replaced.
+
+    Nested columns may hold texts of any length. JSON text beyond ``LONGEST_JSON_TEXT`` characters that
+    can't be parsed is an error, as it may be valid and only too long.
     """
-    record = F.try_parse_json(F.col(record_col))
-    out = df.withColumn("_record", record).withColumn("layout_id", F.xxhash64(field_paths(F.col("_record"))))
+    kind = df.schema[record_col].dataType
+    own = F.col(record_col)
     turns = F.lit(None).cast(TURNS)
-    for paths, expression in LAYOUTS.items():
-        chosen = F.col("layout_id") == F.xxhash64(F.lit(_type_of(paths)))
-        turns = F.when(chosen, F.expr(expression.replace("record,", "_record,"))).otherwise(turns)
+    if isinstance(kind, T.StructType):
+        paths = column_paths(kind)
+        out = df.withColumn("layout_id", F.when(own.isNotNull(), F.xxhash64(F.lit(paths))))
+        if paths in LAYOUTS:
+            fields = re.sub(r"variant_get\(record, '\$\.(\w+)', '[^']*'\)", rf"`{record_col}`.\1", LAYOUTS[paths])
+            turns = F.when(own.isNotNull(), F.expr(fields))
+    else:
+        too_long = F.raise_error(F.lit("a record is too long to parse as JSON; pass it as nested columns"))
+        record = F.try_parse_json(own)
+        parsed = F.when(record.isNull() & (F.length(own) > LONGEST_JSON_TEXT), F.parse_json(too_long.cast("string"))).otherwise(record)
+        out = df.withColumn("_record", parsed)
+        out = out.withColumn("layout_id", F.when(F.col("_record").isNotNull(), F.xxhash64(field_paths(F.col("_record")))))
+        for paths, expression in LAYOUTS.items():
+            chosen = F.col("layout_id") == F.xxhash64(F.lit(",".join(sorted(paths.split(",")))))
+            turns = F.when(chosen, F.expr(expression.replace("record,", "_record,"))).otherwise(turns)
     filled = F.transform("turns", lambda t: F.struct(
         F.coalesce(t["role"], F.lit("")).alias("role"), F.coalesce(t["text"], F.lit("")).alias("text")
     ))
-    missing = F.col("_record").isNull()
-    return (
-        out.withColumn("layout_id", F.when(~missing, F.col("layout_id")))
-        .withColumn("turns", turns).withColumn("turns", filled).drop("_record")
-    )
+    return out.withColumn("turns", turns).withColumn("turns", filled).drop("_record")
 
 
 def _header(turn: Column) -> Column:
@@ -138,7 +164,7 @@ def loss_spans(formatted: Column) -> Column:
 
 
 def records_of_turns(rows: DataFrame, id_col: str, turn_col: str, role_col: str, text_col: str) -> DataFrame:
-    """One record in the messages layout per conversation, from a table with a row per turn.
+    """One ``record`` in the messages layout per conversation, as a nested column, from a row per turn.
 
     Turns are in order of their number; equal numbers in order of role, then text. Every row
     counts, repeated ones too. Rows without an id make up one conversation.
@@ -149,7 +175,7 @@ def records_of_turns(rows: DataFrame, id_col: str, turn_col: str, role_col: str,
         F.coalesce(text_col, F.lit("")).alias("content"),
     )
     ordered = F.transform(F.sort_array(F.collect_list(turn)), lambda t: t.dropFields("turn"))
-    return rows.groupBy(F.col(id_col)).agg(F.to_json(F.struct(ordered.alias("messages"))).alias("record"))
+    return rows.groupBy(F.col(id_col)).agg(F.struct(ordered.alias("messages")).alias("record"))
 
 
 def format_conversations(records: DataFrame, record_col: str = "record") -> DataFrame:

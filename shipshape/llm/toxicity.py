@@ -29,6 +29,10 @@ MAX_EXAMPLES = 10_000
 #: among them is so many standard errors from that among all.
 MIN_EXAMPLES_WITH_TERM = 4
 MIN_DEVIATION = 3.0
+#: So do two of the most frequent terms if the share among texts with both is so many standard errors
+#: from what each of them has alone, however usual that is.
+PAIRED_TERMS = 2000
+MIN_PAIR_DEVIATION = 6.0
 FACTORS = 4
 STEPS = 300
 RATE = 0.05
@@ -68,6 +72,28 @@ class Machine:
         return float(1 / (1 + np.exp(-np.clip(logit, -30, 30))))
 
 
+def paired_terms(rows: np.ndarray, place: np.ndarray, seen: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Places of the terms that tell more in pairs than alone, of the ``PAIRED_TERMS`` most frequent."""
+    common = np.argsort(-seen, kind="stable")[:PAIRED_TERMS]
+    column = np.full(len(seen), -1)
+    column[common] = np.arange(len(common))
+    inside = column[place] >= 0
+    has = np.zeros((len(labels), len(common)), np.float32)
+    has[rows[inside], column[place[inside]]] = 1
+    together = has.T @ has
+    toxic = has[labels > 0].T @ has[labels > 0]
+    # What single terms tell: the share of the one that is further from the usual.
+    usual = float(labels.mean())
+    alone = np.diag(toxic) / np.maximum(np.diag(together), 1)
+    further = np.abs(alone - usual)
+    expected = np.where(further[:, None] >= further, alone[:, None], alone)
+    error = np.sqrt(np.maximum(expected * (1 - expected), 0.01) / np.maximum(together, 1))
+    tells = np.abs(toxic / np.maximum(together, 1) - expected) >= MIN_PAIR_DEVIATION * error
+    tells &= together >= MIN_EXAMPLES_WITH_TERM
+    np.fill_diagonal(tells, False)
+    return common[tells.any(axis=1)]
+
+
 def fit_machine(examples: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> Machine:
     """Minimises the logistic loss by full-batch Adam steps.
 
@@ -83,6 +109,8 @@ def fit_machine(examples: list[np.ndarray], labels: np.ndarray, seed: int = 0) -
     error = np.sqrt(np.maximum(share * (1 - share), 1e-12) / np.maximum(seen, 1))
     deviation = np.abs(np.bincount(place, labels[rows], len(terms)) / np.maximum(seen, 1) - share) / error
     useful = (seen >= MIN_EXAMPLES_WITH_TERM) & (deviation >= MIN_DEVIATION) & (0 < toxic < n)
+    if 0 < toxic < n:
+        useful[paired_terms(rows, place, seen, labels)] = True
     kept = useful[place]
     rows, place = rows[kept], (np.cumsum(useful) - 1)[place[kept]]
     terms = terms[useful]

@@ -1,6 +1,7 @@
 """Operators against plain versions and round trips, on small rows with odd ones among them."""
 
 import base64
+import hashlib
 import re
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from shipshape.llm import byte_bpe, chat, fingerprints, packing, perplexity, personal_data, repetition, toxicity, warc
+from shipshape.llm import byte_bpe, chat, fingerprints, jobs, packing, perplexity, personal_data, repetition, toxicity, warc
 from shipshape.session import new_scratch_path
 
 LONG = " ".join(f"word{i % 977}" for i in range(30_000))
@@ -180,6 +181,46 @@ def test_chat_layouts_and_control_strings(spark):
     assert len(row.loss_spans) == 1
 
 
+def test_chat_records_with_more_fields_and_very_long_texts(spark):
+    """Made-up turns."""
+    records = [
+        '{"id": 7, "source": {"prompt": "no"}, "messages": [{"role": "user", "content": "a", "at": 1}]}',
+        '{"messages": [], "id": 1}', '{"prompt": "a", "response": null, "score": 0.5}',
+    ]
+    frame = spark.createDataFrame([(i, r) for i, r in enumerate(records)], "id int, record string")
+    turns = [r.turns and [tuple(t) for t in r.turns] for r in chat.canonical_turns(frame, "record").orderBy("id").collect()]
+    assert turns == [[("user", "a")], None, [("user", "a"), ("assistant", "")]]
+    rows = spark.range(1).selectExpr("1 c", "0 t", "'assistant' r", "repeat('long ', int(4200000 + id)) x")
+    found = jobs.formatted_conversations(rows.toDF("conv_id", "turn", "role", "text")).first()
+    assert (found.n_turns, found.loss_chars) == (1, 21_000_000)
+    text = "long " * 4_200_000
+    assert found.loss_sha256 == hashlib.sha256(text.encode()).hexdigest()
+    assert found.turns_sha256 == hashlib.sha256(f"assistant\n{text}\n".encode()).hexdigest()
+
+
+def test_no_conversations(spark):
+    rows = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert jobs.formatted_conversations(rows).count() == 0
+
+
+def test_toxicity_learns_what_only_a_pair_tells(spark):
+    """Made-up words: ``grp`` has the usual share of toxic texts, which are those with ``ins`` beside it."""
+    rng = np.random.default_rng(4)
+    rows = []
+    for i in range(1200):
+        group, insult, bad = (rng.random(3) < 0.3).tolist()
+        bad = bad and not group
+        words = [f"w{n}" for n in rng.integers(0, 200, 12)] + ["grp"] * group + ["ins"] * insult + ["bad"] * bad
+        rows.append((i, " ".join(rng.permutation(words)), int(insult if group else bad)))
+    df = spark.createDataFrame(rows, "id int, text string, toxic int").coalesce(1)
+    machine = toxicity.fit_toxicity(df.select("id", "text"), df.select("id", "toxic"), "id", "text", "toxic")
+    odd = [("grp ins",), ("grp",), ("ins",), (None,), ("",), ("grp ins",), ("word " * 50000,)]
+    scores = [r[0] for r in spark.createDataFrame(odd, "text string").coalesce(1).select(toxicity.toxicity(F.col("text"), machine)).collect()]
+    assert scores[0] > 0.7 and scores[1] < 0.5 and scores[2] < 0.5
+    assert scores[3] == scores[4] and scores[5] == scores[0] and all(0 <= s <= 1 for s in scores)
+    assert spark.createDataFrame([], "text string").select(toxicity.toxicity(F.col("text"), machine)).count() == 0
+
+
 def test_archives_round_trip(spark):
     pages = [(3, "http://a/\nb", "same"), (1, None, "same"), (2, "u", None), (4, "u", ""), (None, "u", "é" * 1000)]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
