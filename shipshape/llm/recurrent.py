@@ -25,6 +25,20 @@ def class_borders(counts: np.ndarray, n_classes: int) -> np.ndarray:
     return np.append(np.flatnonzero(np.diff(of_word, prepend=-1)), len(counts))
 
 
+def _scores(states: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Scores whose exponentials and their sums are safe in single precision.
+
+    States lie between -1 and 1, so the weights bound all scores. Each row's greatest one needs to be
+    looked for only if they are large.
+    """
+    top = bias.max()
+    scores = states @ weights
+    scores += bias - top
+    if np.abs(weights).sum(axis=0).max() > 40:
+        scores -= scores.max(axis=1, keepdims=True)
+    return scores
+
+
 @dataclass
 class Network:
     """Weights by name, and the first word of each class of several words."""
@@ -68,19 +82,21 @@ class Network:
         own = np.searchsorted(self.borders, words, "right") - 1
         return np.where(words < self.n_words, own, words - self.n_words + len(self.borders) - 1)
 
-    def run(self, inputs: np.ndarray, goes_on: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """The states after each step of a window (steps, lanes), and what the way back needs."""
+    def run(self, inputs: np.ndarray, goes_on: np.ndarray, state: np.ndarray, learn: bool = False) -> tuple:
+        """The states after each step of a window (steps, lanes), and with ``learn`` what the way back needs."""
         w, size = self.weights, state.shape[1]
-        x = w["inputs"][inputs] + w["gates"]
+        x = (w["inputs"] + w["gates"])[inputs]
         steps, lanes = inputs.shape
-        before, out = np.empty((2, steps, lanes, size), np.float32)
-        gates = np.empty((steps, lanes, 3 * size), np.float32)
-        own = np.empty((steps, lanes, size), np.float32)
-        for t in range(steps):
-            np.multiply(state, goes_on[t, :, None], out=before[t])
+        kept = steps if learn else 1
+        out = np.empty((steps, lanes, size), np.float32)
+        before, own = np.empty((2, kept, lanes, size), np.float32)
+        gates = np.empty((kept, lanes, 3 * size), np.float32)
+        for step in range(steps):
+            t = step if learn else 0
+            np.multiply(state, goes_on[step, :, None], out=before[t])
             passed = before[t] @ w["state"]
             own[t] = passed[:, 2 * size :]
-            gate = x[t, :, : 2 * size]
+            gate = x[step, :, : 2 * size]
             gate += passed[:, : 2 * size]
             gate *= 0.5
             np.tanh(gate, out=gate)
@@ -89,9 +105,9 @@ class Network:
             gates[t, :, : 2 * size] = gate
             new = gates[t, :, 2 * size :]
             np.multiply(gate[:, :size], own[t], out=new)
-            new += x[t, :, 2 * size :]
+            new += x[step, :, 2 * size :]
             np.tanh(new, out=new)
-            state = out[t]
+            state = out[step]
             np.subtract(before[t], new, out=state)
             state *= gate[:, size:]
             state += new
@@ -107,27 +123,26 @@ class Network:
         of_reset = own * reset * (1 - reset)
         moved = np.empty_like(gates)
         weights = self.weights["state"].T.copy()
-        passed = np.empty_like(moved[0])
+        through = np.empty_like(moved)
         carried = np.zeros_like(errors[0])
         for t in range(len(errors) - 1, -1, -1):
             carried += errors[t]
             np.multiply(carried, of_new[t], out=moved[t, :, 2 * size :])
             np.multiply(carried, of_keep[t], out=moved[t, :, size : 2 * size])
             np.multiply(moved[t, :, 2 * size :], of_reset[t], out=moved[t, :, :size])
-            passed[:, : 2 * size] = moved[t, :, : 2 * size]
-            np.multiply(moved[t, :, 2 * size :], reset[t], out=passed[:, 2 * size :])
+            through[t, :, : 2 * size] = moved[t, :, : 2 * size]
+            np.multiply(moved[t, :, 2 * size :], reset[t], out=through[t, :, 2 * size :])
             carried *= keep[t]
-            carried += passed @ weights
+            carried += through[t] @ weights
             carried *= goes_on[t, :, None]
         flat = moved.reshape(-1, 3 * size)
-        through = moved.copy()
-        through[..., 2 * size :] *= reset
-        order = np.argsort(inputs.ravel(), kind="stable")
-        used, first = np.unique(inputs.ravel()[order], return_index=True)
+        order = np.argsort(inputs.ravel())
+        read = inputs.ravel()[order]
+        first = np.flatnonzero(np.diff(read, prepend=-1))
         return {
             "state": before.reshape(-1, size).T @ through.reshape(-1, 3 * size),
             "gates": flat.sum(axis=0),
-            "inputs": (used, np.add.reduceat(flat[order], first)),
+            "inputs": (read[first], np.add.reduceat(flat[order], first)),
         }
 
     def output(self, states: np.ndarray, targets: np.ndarray, learn: bool = False):
@@ -135,11 +150,10 @@ class Network:
         w = self.weights
         rows = np.arange(len(targets))
         classes = self.class_of(targets)
-        logits = states @ w["classes"] + w["class_bias"]
-        logits -= logits.max(axis=1, keepdims=True)
+        logits = _scores(states, w["classes"], w["class_bias"])
         found = logits[rows, classes]
         np.exp(logits, out=logits)
-        total = logits.sum(axis=1)
+        total = logits @ np.ones(logits.shape[1], logits.dtype)
         logs = found - np.log(total)
         if learn:
             logits /= -total[:, None]
@@ -154,12 +168,11 @@ class Network:
         for i in np.flatnonzero(np.diff(cuts)):
             mine, a, b = order[cuts[i] : cuts[i + 1]], self.borders[i], self.borders[i + 1]
             own = states[mine]
-            scores = own @ w["words"][a:b].T + w["word_bias"][a:b]
-            scores -= scores.max(axis=1, keepdims=True)
+            scores = _scores(own, w["words"][a:b].T, w["word_bias"][a:b])
             place = (np.arange(len(mine)), targets[mine] - a)
             found = scores[place]
             np.exp(scores, out=scores)
-            total = scores.sum(axis=1)
+            total = scores @ np.ones(scores.shape[1], scores.dtype)
             logs[mine] += found - np.log(total)
             if learn:
                 scores /= -total[:, None]
@@ -260,7 +273,7 @@ class Trainer:
         total = 0.0
         for places, goes_on in Lanes.even(lengths, width).windows(WINDOW):
             inputs = before[places]
-            out, kept = network.run(inputs, goes_on, state[: places.shape[1]])
+            out, kept = network.run(inputs, goes_on, state[: places.shape[1]], learn=True)
             state = out[-1]
             real = places >= 0
             logs, errors, gradients = network.output(out[real], words[places[real]], learn=True)

@@ -75,7 +75,7 @@ def test_gradients_equal_differences():
     goes_on[2, 1] = 0
 
     def value():
-        out, kept = network.run(inputs, goes_on, np.full((3, 4), 0.2))
+        out, kept = network.run(inputs, goes_on, np.full((3, 4), 0.2), learn=True)
         return out, kept, network.output(out.reshape(-1, 4), targets).sum()
 
     out, kept, _ = value()
