@@ -245,3 +245,16 @@ def count_duplicates(df: DataFrame, compare: list[str]) -> DataFrame:
         )
         .withColumn("n_duplicates", F.col("n_rows") - F.col("n_distinct"))
     )
+
+
+def drop_columns(df: DataFrame, *names: str) -> DataFrame:
+    """All columns but these; a name that the table lacks is an error, as it is likely misspelled."""
+    unknown = [n for n in names if n not in df.columns]
+    if unknown:
+        raise ValueError(f"no such columns to drop: {unknown}; the table has {df.columns}")
+    return df.drop(*names)
+
+
+def drop_incomplete(df: DataFrame) -> DataFrame:
+    """The rows without a missing value in any column; empty text is a value."""
+    return df.dropna("any")

@@ -172,6 +172,7 @@ class BinaryFit:
     converged: bool
     iterations: int
     history: list[float] = field(default_factory=list)
+    covariance: np.ndarray | None = None
 
     @property
     def llnull(self) -> float:
@@ -256,9 +257,10 @@ def fit_binary(df: DataFrame, label: str, terms: list[str], link: str) -> Binary
     finally:
         data.unpersist()
     try:
-        se = np.sqrt(np.clip(np.diag(np.linalg.inv(final.information)), 0.0, None))
+        covariance = np.linalg.inv(final.information)
     except np.linalg.LinAlgError:
-        se = np.full(len(terms), float("nan"))
+        covariance = np.full((len(terms), len(terms)), float("nan"))
+    se = np.sqrt(np.clip(np.diag(covariance), 0.0, None))
     return BinaryFit(
         link=link,
         terms=list(terms),
@@ -270,6 +272,7 @@ def fit_binary(df: DataFrame, label: str, terms: list[str], link: str) -> Binary
         converged=converged,
         iterations=steps,
         history=history,
+        covariance=covariance,
     )
 
 

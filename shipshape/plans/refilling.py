@@ -17,6 +17,7 @@ from shipshape.functions.text import closest_valid, extract_title
 from shipshape.operators.aggregates import binned_rate, rate
 from shipshape.operators.bootstrap import metric_intervals
 from shipshape.operators.clean import TYPO_CUTOFF, fix_typos
+from shipshape.operators.effects import average_effects
 from shipshape.operators.features import FeatureSpec, fit_design, stratified_split
 from shipshape.operators.impute import MedianFill, column_modes, group_medians, impute_group_median
 from shipshape.operators.quantiles import exact_median
@@ -198,6 +199,16 @@ def auc_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def marginal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much each term of the engineered model changes the probability of survival, for both links."""
+    prep = prepare_engineered(features(tables.manifest(spark, data_dir)))
+    rows = [
+        (link, *row) for link, fit in fit_models(prep).items()
+        for row in average_effects(prep.train, fit, prep.encoder, ["IsAlone"])
+    ]
+    return spark.createDataFrame(rows, "model string, term string, effect double, std_err double, ci_low double, ci_high double")
+
+
 def outlier_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records exceed the fixed thresholds of ``WATCHED``."""
     counts = tables.manifest(spark, data_dir).agg(
