@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshape.operators.clean import TYPO_CUTOFF, drop_columns, drop_incomplete, fix_typos, repair_by_group_mean
+from shipshape.operators.impute import fit_median_fill, fit_mode_fill, impute_iterative
+from shipshape.operators.shift import distribution_distances
 from shipshape.plans import tables
 from shipshape.plans.cleaning import CLEAN_COLUMNS, TYPO_RULES, fit_cleaning
-from shipshape.plans.tables import ANALYSIS_COLUMNS, CATEGORICAL_COLUMNS
+from shipshape.plans.tables import ANALYSIS_COLUMNS, CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
+from shipshape.session import materialize
 
 IDENTIFIERS = ["PassengerId", "Name", "Ticket", "Cabin", "Barco", "loaded_at"]
 
@@ -56,3 +59,32 @@ def change_log(manifest: DataFrame) -> DataFrame:
 def cleaning_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit trail of the cleaning job over all passenger records."""
     return change_log(tables.manifest(spark, data_dir))
+
+
+def _moments(df: DataFrame, columns: list[str]) -> dict[str, tuple]:
+    """Per column: values, mean and sample standard deviation."""
+    row = df.agg(*[f(c) for c in columns for f in (F.count, F.avg, F.stddev_samp)]).first()
+    return {c: tuple(row[3 * i : 3 * i + 3]) for i, c in enumerate(columns)}
+
+
+def imputation_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether filling gaps by median and mode, or by regression, changes the columns' distributions."""
+    raw = tables.manifest(spark, data_dir).select("PassengerId", *NUMERIC_COLUMNS, *CATEGORICAL_COLUMNS)
+    simple = fit_mode_fill(raw, CATEGORICAL_COLUMNS).transform(fit_median_fill(raw, NUMERIC_COLUMNS).transform(raw))
+    by_model = materialize(impute_iterative(raw.select("PassengerId", *NUMERIC_COLUMNS), NUMERIC_COLUMNS)[0])
+    before = _moments(raw, NUMERIC_COLUMNS)
+    known = raw.agg(*[F.count(c).alias(c) for c in CATEGORICAL_COLUMNS]).first()
+    rows = []
+    for method, filled, texts in (("simple", simple, CATEGORICAL_COLUMNS), ("iterative", by_model, [])):
+        distances = distribution_distances(raw, filled, NUMERIC_COLUMNS, texts)
+        after = _moments(filled, NUMERIC_COLUMNS)
+        for c in NUMERIC_COLUMNS:
+            (n, mean, std), (n_after, mean_after, std_after) = before[c], after[c]
+            rows.append((method, c, n_after - n, mean, mean_after, std, std_after, distances.get(c)))
+        counts = filled.agg(*[F.count(c).alias(c) for c in texts]).first() if texts else {}
+        rows += [(method, c, counts[c] - known[c], None, None, None, None, distances.get(c)) for c in texts]
+    return spark.createDataFrame(
+        rows,
+        "method string, column_name string, n_filled bigint, mean_before double, mean_after double, "
+        "std_before double, std_after double, distance double",
+    )
