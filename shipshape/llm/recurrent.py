@@ -11,6 +11,7 @@ window and starts anew with each text. Training follows the error back to the st
 
 from __future__ import annotations
 
+import heapq
 from dataclasses import dataclass
 
 import numpy as np
@@ -193,8 +194,6 @@ class Lanes:
     @classmethod
     def of(cls, lengths: np.ndarray, width: int) -> Lanes:
         """Lay out texts of these lengths, the longest first, each in the lane that is shortest so far."""
-        import heapq
-
         starts = np.cumsum(lengths) - lengths
         lanes = [(0, i, []) for i in range(min(width, len(lengths)))]
         for text in np.argsort(-lengths, kind="stable").tolist():
