@@ -4,8 +4,9 @@ The model predicts each character from the four before it. Characters are taken
 every script, so the number of n-grams grows with the text that is read, and no task holds them all.
 
 Spark counts the n-grams of all trusted text and joins each order's counts with the totals of their
-contexts. To score texts, tasks add up the n-grams of each text, and send them in packed blocks to
-the shards of the table of log-probabilities. What the shards find is added up for each text.
+contexts. To score texts, tasks add up the n-grams of each text. The most frequent n-grams, whose
+number is bounded, are looked up where the text is read. All others are sent in packed blocks to the
+shards of the table of log-probabilities, and what the shards find is added up for each text.
 """
 
 from __future__ import annotations
@@ -16,11 +17,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipshape.llm.storage import stored
 from shipshape.llm.texts import ROWS_AT_ONCE, utf8
+from shipshape.llm.words import slices_of
 from shipshape.session import join_small, materialize
 
 ORDER = 5
@@ -29,18 +32,30 @@ CODE_POINTS = 0x110000
 #: Characters that a text's score is padded with, at the median of its language, so that chance
 #: does not decide on short texts.
 PRIOR_CHARS = 100
-#: A language with fewer trusted texts is held to the limits of all languages together.
-MIN_TRUSTED = 50
+#: A language's limits are mixed with those of all languages, which weigh as much as so many texts.
+PRIOR_TEXTS = 50
 #: How far above the usual rate a text may lie, in distances of the 99th percentile from it.
 MARGIN = 3.0
 
 #: Different n-grams that a task gathers before it hands them on.
 NGRAMS_AT_ONCE = 200_000
+#: Bytes of text whose n-grams a task takes at one time; a longer text is taken alone.
+BYTES_AT_ONCE = 1 << 21
+#: Every task has the n-grams that make up at least this share of trusted text, so at most 2^20.
+FREQUENT = 2.0**-20
 _FACTORS = [np.uint64(f) for f in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)]
 #: The low bits of an n-gram's key, which are free for the number of a text within its block.
 _PLACE = np.uint64((1 << (ROWS_AT_ONCE - 1).bit_length()) - 1)
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
+    """The texts in the first column, in blocks of bounded size."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            for part in slices_of(batch.column(0).slice(start, ROWS_AT_ONCE), BYTES_AT_ONCE):
+                yield part.to_pylist()
+
+
 def _code_points(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all texts, each after line ends, and the length of each text."""
     decoded = [text.decode("utf-8", "replace") for text in texts]
@@ -86,24 +101,23 @@ def count_ngrams(texts: DataFrame, text_col: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
-        for batch in batches:
-            for start in range(0, len(batch), ROWS_AT_ONCE):
-                points, lengths = _code_points(batch.column(0).slice(start, ROWS_AT_ONCE).to_pylist())
-                if not lengths.any():
-                    continue
-                places = _last_places(lengths)
-                keys = ngram_keys(points)[places]
-                order = np.argsort(keys)
-                first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
-                grams = points[places[order[first]][:, None] + np.arange(ORDER)]
-                parts.append((keys[order[first]], np.diff(first, append=len(keys)), grams))
-                held += len(first)
-                if held > NGRAMS_AT_ONCE:
-                    parts = [merged(parts)]
-                    held = len(parts[0][0])
-                    if held > NGRAMS_AT_ONCE // 2:
-                        yield from rows(parts[0])
-                        parts, held = [], 0
+        for block in _blocks(batches):
+            points, lengths = _code_points(block)
+            if not lengths.any():
+                continue
+            places = _last_places(lengths)
+            keys = ngram_keys(points)[places]
+            order = np.argsort(keys)
+            first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+            grams = points[places[order[first]][:, None] + np.arange(ORDER)]
+            parts.append((keys[order[first]], np.diff(first, append=len(keys)), grams))
+            held += len(first)
+            if held > NGRAMS_AT_ONCE:
+                parts = [merged(parts)]
+                held = len(parts[0][0])
+                if held > NGRAMS_AT_ONCE // 2:
+                    yield from rows(parts[0])
+                    parts, held = [], 0
         if parts:
             yield from rows(merged(parts))
 
@@ -184,8 +198,9 @@ def probabilities(ngrams: DataFrame, model: list[Shares]) -> DataFrame:
     return found
 
 
-_PACKED = "shard int, block binary, digests binary, keys binary, data binary"
-_SCHEMA = pa.schema([("shard", pa.int32()), *((c, pa.binary()) for c in ("block", "digests", "keys", "data"))])
+_BINARY = ("block", "digests", "sums", "keys", "data")
+_PACKED = "shard int, " + ", ".join(f"{c} binary" for c in _BINARY)
+_SCHEMA = pa.schema([("shard", pa.int32()), *((c, pa.binary()) for c in _BINARY)])
 
 
 def _cuts(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -194,80 +209,112 @@ def _cuts(keys: np.ndarray, shards: int) -> np.ndarray:
     return np.append(np.searchsorted(keys, bounds), len(keys))
 
 
+def _lookup_table(parts: list[pa.RecordBatch]) -> list[np.ndarray]:
+    """Keys, counts, and log-probabilities with and without the own share, in order of the keys."""
+    rows = pa.Table.from_batches(parts)
+    points = np.frombuffer("".join(rows.column(0).to_pylist()).encode("utf-32-le"), "<u4")
+    keys = ngram_keys(points)[::ORDER]
+    order = np.argsort(keys)
+    counts, logs, unseen = (rows.column(i).to_numpy()[order] for i in (1, 2, 3))
+    return [keys[order], np.minimum(counts, 2**32 - 1).astype("u4"), logs.astype("f4"), unseen.astype("f4")]
+
+
+def _nats(
+    table: list[np.ndarray], at: np.ndarray, texts_of: np.ndarray, counts: np.ndarray, n_texts: int, among_trusted: bool
+) -> np.ndarray:
+    """The negative log-probability that the n-grams at these places of the table add to each text."""
+    logs = table[2][at]
+    if among_trusted:
+        logs = np.where(table[1][at] == counts, table[3][at], logs)
+    return np.bincount(texts_of, -logs.astype(float) * counts, n_texts)
+
+
 def _packed_table(table: DataFrame, shards: int) -> DataFrame:
     """The log-probabilities of the n-grams, packed by shard."""
 
-    def pack(parts: list[tuple]) -> Iterator[pa.RecordBatch]:
-        ngrams, counts, logs, unseen = zip(*parts)
-        points = np.frombuffer("".join(g for part in ngrams for g in part).encode("utf-32-le"), "<u4")
-        keys = ngram_keys(points)[::ORDER]
-        order = np.argsort(keys)
-        keys, columns = keys[order], [np.concatenate(c)[order] for c in (counts, logs, unseen)]
+    def pack(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        keys, *columns = _lookup_table(parts)
         cuts = _cuts(keys, shards)
-        rows = [
+        return pa.RecordBatch.from_pylist([
             {"shard": i, "keys": keys[a:b].tobytes(), "data": b"".join(c[a:b].tobytes() for c in columns)}
             for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b
-        ]
-        yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
+        ], _SCHEMA)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
         for batch in batches:
-            if len(batch):
-                parts.append((batch.column(0).to_pylist(), *(batch.column(i).to_numpy() for i in (1, 2, 3))))
-                held += len(batch)
+            parts.append(batch)
+            held += len(batch)
             if held > NGRAMS_AT_ONCE:
-                yield from pack(parts)
+                yield pack(parts)
                 parts, held = [], 0
-        if parts:
-            yield from pack(parts)
+        if held:
+            yield pack(parts)
 
-    return table.select("ngram", "count", F.log("probability"), F.log("unseen")).mapInArrow(run, _PACKED)
+    return table.mapInArrow(run, _PACKED)
 
 
-def _packed_texts(texts: DataFrame, shards: int) -> DataFrame:
-    """How often each text has each n-gram, packed by block of texts and shard."""
+def _packed_texts(texts: DataFrame, shards: int, frequent: Broadcast, among_trusted: bool) -> DataFrame:
+    """How often each text has each n-gram, packed by block of texts and shard.
+
+    Frequent n-grams are not sent. What they add to the texts is in the block's row for shard 0.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), ROWS_AT_ONCE):
-                block = batch.column(0).slice(start, ROWS_AT_ONCE).to_pylist()
-                points, lengths = _code_points(block)
-                keys = ngram_keys(points)[_last_places(lengths)] if lengths.any() else np.empty(0, np.uint64)
-                keys |= np.repeat(np.arange(len(block), dtype=np.uint64), lengths)
-                keys.sort()
-                first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-                counts = np.diff(first, append=len(keys)).astype(np.uint32)
-                texts_of, keys = (keys[first] & _PLACE).astype(np.uint16), keys[first] & ~_PLACE
-                digests = b"".join(hashlib.md5(text).digest() for text in block)
-                name = hashlib.md5(digests).digest()
-                rows = []
-                cuts = _cuts(keys, shards)
-                for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    if i and a == b:
-                        continue
-                    own = keys[a:b]
-                    begins = np.flatnonzero(np.diff(own, prepend=~own[:1]))
-                    texts_each = np.diff(begins, append=b - a).astype(np.uint16)
-                    data = texts_each.tobytes() + texts_of[a:b].tobytes() + counts[a:b].tobytes()
-                    rows.append({
-                        "shard": i, "block": name, "digests": None if i else digests,
-                        "keys": own[begins].tobytes(), "data": data,
-                    })
-                yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
+        table = frequent.value
+        for block in _blocks(batches):
+            points, lengths = _code_points(block)
+            keys = ngram_keys(points)[_last_places(lengths)] if lengths.any() else np.empty(0, np.uint64)
+            keys |= np.repeat(np.arange(len(block), dtype=np.uint64), lengths)
+            keys.sort()
+            first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+            counts = np.diff(first, append=len(keys)).astype(np.uint32)
+            texts_of, keys = (keys[first] & _PLACE).astype(np.uint16), keys[first] & ~_PLACE
+
+            sums = np.zeros(len(block))
+            if len(table[0]):
+                begins = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+                at = np.minimum(np.searchsorted(table[0], keys[begins]), len(table[0]) - 1)
+                at = np.repeat(np.where(table[0][at] == keys[begins], at, -1), np.diff(begins, append=len(keys)))
+                here = at >= 0
+                sums = _nats(table, at[here], texts_of[here], counts[here], len(block), among_trusted)
+                keys, texts_of, counts = keys[~here], texts_of[~here], counts[~here]
+
+            digests = b"".join(hashlib.md5(text).digest() for text in block)
+            name = hashlib.md5(digests).digest()
+            rows = []
+            cuts = _cuts(keys, shards)
+            for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                if i and a == b:
+                    continue
+                own = keys[a:b]
+                begins = np.flatnonzero(np.diff(own, prepend=~own[:1]))
+                texts_each = np.diff(begins, append=b - a).astype(np.uint16)
+                rows.append({
+                    "shard": i, "block": name, "digests": None if i else digests, "sums": None if i else sums.tobytes(),
+                    "keys": own[begins].tobytes(), "data": texts_each.tobytes() + texts_of[a:b].tobytes() + counts[a:b].tobytes(),
+                })
+            yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
 
     return texts.select(utf8(F.col("text")).alias("text")).mapInArrow(run, _PACKED)
 
 
-def surprise(texts: DataFrame, model: list[Shares], among_trusted: bool = False) -> DataFrame:
+def surprise(texts: DataFrame, model: list[Shares], among_trusted: bool = False, frequent_share: float = FREQUENT) -> DataFrame:
     """``digest`` (MD5) of each different ``text``, and ``nats``, its negative log-probability.
 
     ``among_trusted`` scores texts that the model has learned from as if it had not: an n-gram that
-    trusted text has nowhere else counts as unseen.
+    trusted text has nowhere else counts as unseen. ``frequent_share`` decides only where n-grams
+    are looked up: at most 1 / ``frequent_share`` of them can make up that share of trusted text.
     """
+    spark = texts.sparkSession
     ngrams = model[-1].own if among_trusted else materialize(count_ngrams(texts, "text"))
-    shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed = _packed_table(probabilities(ngrams, model), shards).unionByName(_packed_texts(texts, shards))
+    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = probabilities(ngrams, model).select("ngram", "count", F.log("probability"), F.log("unseen"))
+    least = max((table.agg(F.sum("count")).first()[0] or 0) * frequent_share, 1)
+    frequent = table.where(F.col("count") >= least).toArrow()
+    frequent = spark.sparkContext.broadcast(_lookup_table(frequent.to_batches() or [pa.RecordBatch.from_pylist([], frequent.schema)]))
+    packed = _packed_table(table.where(F.col("count") < least), shards)
+    packed = packed.unionByName(_packed_texts(texts, shards, frequent, among_trusted))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, parts, table = None, [], None
@@ -278,7 +325,7 @@ def surprise(texts: DataFrame, model: list[Shares], among_trusted: bool = False)
                 keys, data = np.frombuffer(row["keys"], np.uint64), row["data"]
                 n = len(keys)
                 if row["block"] is None:
-                    parts.append((keys, *(np.frombuffer(data, t, n, 8 * n * i) for i, t in enumerate(("i8", "f8", "f8")))))
+                    parts.append((keys, *(np.frombuffer(data, t, n, 4 * n * i) for i, t in enumerate(("u4", "f4", "f4")))))
                     continue
                 if table is None and parts:
                     table = [np.concatenate(c) for c in zip(*parts)]
@@ -288,13 +335,12 @@ def surprise(texts: DataFrame, model: list[Shares], among_trusted: bool = False)
                 total = (len(data) - 2 * n) // 6
                 texts_of = np.frombuffer(data, np.uint16, total, 2 * n)
                 counts = np.frombuffer(data[2 * n + 2 * total :], np.uint32)
-                sums = np.zeros(0)
+                sums = np.frombuffer(row["sums"] or b"")
                 if n:
-                    at = np.repeat(np.searchsorted(table[0], keys), np.where(texts_each, texts_each, 1))
-                    logs = table[2][at]
-                    if among_trusted:
-                        logs = np.where(table[1][at] == counts, table[3][at], logs)
-                    sums = np.bincount(texts_of, -logs * counts)
+                    at = np.repeat(np.searchsorted(table[0], keys), texts_each)
+                    found = _nats(table, at, texts_of, counts, len(sums), among_trusted)
+                    found[: len(sums)] += sums
+                    sums = found
                 yield pa.RecordBatch.from_pydict({
                     "block": [row["block"]], "digests": [row["digests"]], "sums": [sums.astype(np.float32).tobytes()],
                 })
@@ -314,7 +360,7 @@ def surprise(texts: DataFrame, model: list[Shares], among_trusted: bool = False)
         .mapInArrow(look_up, "block binary, digests binary, sums binary")
     )
     sums = found.groupBy("block").applyInArrow(add_up, "digest binary, nats double")
-    return materialize(sums.groupBy("digest").agg(F.max("nats").alias("nats")))
+    return sums.groupBy("digest").agg(F.max("nats").alias("nats"))
 
 
 def _scored(df: DataFrame, text_col: str, scores: DataFrame) -> DataFrame:
@@ -329,8 +375,8 @@ def _scored(df: DataFrame, text_col: str, scores: DataFrame) -> DataFrame:
 class QualityModel:
     """The n-gram model, and what is usual and still acceptable in each language.
 
-    ``limits`` has a row (lang, usual, highest) for each language with enough trusted texts;
-    ``usual`` and ``highest`` hold for all others, and are None if there is no trusted text.
+    ``limits`` has a row (lang, usual, highest) for each language with trusted texts; ``usual`` and
+    ``highest`` hold for all others, and are None if there is no trusted text.
     """
 
     ngrams: list[Shares]
@@ -350,7 +396,8 @@ def fit_quality(
 
     Of a language's trusted texts, the median rate (negative log-probability per character) is
     usual, and the highest acceptable one lies ``MARGIN`` times as far above it as the 99th
-    percentile does. The trusted texts are scored as if the model had not learned from them.
+    percentile does. Both are mixed with those of all languages, the more so the fewer trusted texts
+    the language has. The trusted texts are scored as if the model had not learned from them.
     """
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     ids = trusted_ids.select(F.col(id_col).alias("id")).where("id IS NOT NULL").distinct()
@@ -360,16 +407,18 @@ def fit_quality(
     scored = stored(scored.select("lang", F.col("_chars").alias("chars"), F.col("_nats").alias("nats")), "trusted-texts")
     scored = scored.where("chars > 0")
 
-    rate, enough = F.col("nats") / F.col("chars"), F.count("*") >= MIN_TRUSTED
-    usual = scored.groupBy("lang").agg(F.percentile_approx(rate, 0.5).alias("usual"), enough.alias("enough"))
-    usual_anywhere = scored.agg(F.percentile_approx(rate, 0.5)).first()[0]
+    rate = F.col("nats") / F.col("chars")
     high = F.percentile_approx(_padded(F.col("usual")), 0.99)
     limit = F.first("usual") + MARGIN * (high - F.first("usual"))
-    limits = (
-        join_small(scored, usual.where("enough AND lang IS NOT NULL"), "lang", "inner")
-        .groupBy("lang").agg(F.first("usual").alias("usual"), limit.alias("highest"))
-    )
+    usual_anywhere = scored.agg(F.percentile_approx(rate, 0.5)).first()[0]
     anywhere = scored.withColumn("usual", F.lit(usual_anywhere).cast("double")).agg(limit).first()[0]
+
+    usual = scored.where("lang IS NOT NULL").groupBy("lang").agg(F.percentile_approx(rate, 0.5).alias("usual"))
+    own = F.count("*") / (F.count("*") + PRIOR_TEXTS)
+    limits = join_small(scored, usual, "lang", "inner").groupBy("lang").agg(
+        (own * F.first("usual") + (1 - own) * F.lit(usual_anywhere)).alias("usual"),
+        (own * limit + (1 - own) * F.lit(anywhere)).alias("highest"),
+    )
     return QualityModel(ngrams, materialize(limits), usual_anywhere, anywhere)
 
 
@@ -379,7 +428,8 @@ def judge_quality(df: DataFrame, model: QualityModel, text_col: str = "text", la
     ``perplexity`` is that per character. A text is kept if its ``rate``, padded with
     ``PRIOR_CHARS`` usual characters, is at most ``highest``. Missing and empty texts have no
     perplexity and are not kept. Without trusted text, all others are. An input column named
-    ``quality`` is replaced.
+    ``quality`` is replaced, and ones named ``_digest``, ``_chars``, ``_nats``, ``_lang``, ``_usual`` or
+    ``_highest`` are dropped.
     """
     limits = model.limits.select(F.col("lang").alias("_lang"), F.col("usual").alias("_usual"), F.col("highest").alias("_highest"))
     scores = surprise(df.select(F.col(text_col).alias("text")), model.ngrams)
