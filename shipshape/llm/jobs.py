@@ -96,6 +96,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *counts,
         F.sha2(personal_data.spans_text(base), 256).alias("base_sha256"),
         personal_data.spans_text(F.col("spans")).alias("spans"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        personal_data.count_spans(F.col("spans"), "secret").alias("n_secret"),
     )
 
 

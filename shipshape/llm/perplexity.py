@@ -209,6 +209,17 @@ def _cuts(keys: np.ndarray, shards: int) -> np.ndarray:
     return np.append(np.searchsorted(keys, bounds), len(keys))
 
 
+def _folded(keys: np.ndarray) -> bytes:
+    """Sorted keys as the steps between them, lowest bytes first, so that compression halves them."""
+    steps = np.diff(keys, prepend=np.uint64(0)) // (_PLACE + np.uint64(1))
+    return steps.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unfolded(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    return np.cumsum(steps, dtype=np.uint64) * (_PLACE + np.uint64(1))
+
+
 def _lookup_table(parts: list[pa.RecordBatch]) -> list[np.ndarray]:
     """Keys, counts, and log-probabilities with and without the own share, in order of the keys."""
     rows = pa.Table.from_batches(parts)
@@ -236,7 +247,7 @@ def _packed_table(table: DataFrame, shards: int) -> DataFrame:
         keys, *columns = _lookup_table(parts)
         cuts = _cuts(keys, shards)
         return pa.RecordBatch.from_pylist([
-            {"shard": i, "keys": keys[a:b].tobytes(), "data": b"".join(c[a:b].tobytes() for c in columns)}
+            {"shard": i, "keys": _folded(keys[a:b]), "data": b"".join(c[a:b].tobytes() for c in columns)}
             for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b
         ], _SCHEMA)
 
@@ -292,7 +303,7 @@ def _packed_texts(texts: DataFrame, shards: int, frequent: Broadcast, among_trus
                 texts_each = np.diff(begins, append=b - a).astype(np.uint16)
                 rows.append({
                     "shard": i, "block": name, "digests": None if i else digests, "sums": None if i else sums.tobytes(),
-                    "keys": own[begins].tobytes(), "data": texts_each.tobytes() + texts_of[a:b].tobytes() + counts[a:b].tobytes(),
+                    "keys": _folded(own[begins]), "data": texts_each.tobytes() + texts_of[a:b].tobytes() + counts[a:b].tobytes(),
                 })
             yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
 
@@ -322,7 +333,7 @@ def surprise(texts: DataFrame, model: list[Shares], among_trusted: bool = False,
             for row in batch.to_pylist():
                 if row["shard"] != shard:
                     shard, parts, table = row["shard"], [], None
-                keys, data = np.frombuffer(row["keys"], np.uint64), row["data"]
+                keys, data = _unfolded(row["keys"]), row["data"]
                 n = len(keys)
                 if row["block"] is None:
                     parts.append((keys, *(np.frombuffer(data, t, n, 4 * n * i) for i, t in enumerate(("u4", "f4", "f4")))))

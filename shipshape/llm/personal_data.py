@@ -6,6 +6,9 @@ further instances. Round by round, Spark scores patterns by how many known insta
 they meet among all that they meet, and instances by the patterns they occur in; what scores high
 becomes known, and is found wherever it stands. The rounds end when one finds nothing new.
 
+Secrets, such as access tokens and passwords, have no form of their own. Long values assigned to a
+name like ``token`` are their seeds; the names that values are assigned to are their contexts.
+
 Everything is DataFrame and SQL functions. Positions count characters from 0, ends excluded.
 """
 
@@ -48,7 +51,20 @@ LOOKS_LIKE = {
     "ip": r"^[0-9A-Fa-f]*([.:][0-9A-Fa-f]*){3,7}$|^[0-9A-Fa-f]*::[0-9A-Fa-f]+$",
     "card": r"^([0-9][ -]?){12,19}$",
     "phone": r"^[(]?([0-9][ ().-]{0,2}){7,15}$",
+    "secret": r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9_+/-]{8,}=*$",
 }
+#: Strings that could be secrets: letters with digits, not themselves a name that gets a value.
+SECRETLIKE = (
+    r"(?<![A-Za-z0-9_+/=@-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[A-Za-z0-9_+/-]{8,512}+={0,2}"
+    r"(?![A-Za-z0-9_+/=@-]|[\"']?\s{0,2}[=:])"
+)
+#: The name that the value after it is assigned to, in code, settings or JSON.
+_ASSIGNED_TO = r"([A-Za-z0-9_.-]+)[\"']?\s{0,2}(?:=>|:=|[=:])\s{0,2}[\"']?$"
+#: Names whose values of at least ``SEED_LENGTH`` characters are known to be secrets.
+SECRET_NAMES = "(password|passwd|passphrase|secret|token|(api|access|auth|private|secret)[_-]?key)$"
+SEED_LENGTH = 20
+#: All kinds, in the order in which finds at one place are listed.
+ALL_KINDS = (*KINDS, "secret")
 #: A character without which a kind need not be looked for.
 NEEDS = {"email": "@", "phone": "+"}
 _OCTET = "0*(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
@@ -63,8 +79,12 @@ MAX_DOUBT = 0.2
 _FOUND = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
 
 
-def _positions(matches: str, parts: str) -> Column:
-    """Where each match stands, given the text's matches and the parts between them."""
+def _positions(matches: str, parts: str, before: str = r"(\S+)\s*$") -> Column:
+    """Where each match stands, given the text's matches and the parts between them.
+
+    ``before`` is the pattern of what counts as the word before a match.
+    """
+    before = before.replace("\\", "\\\\").replace("'", "\\'")
     return F.expr(f"""
         aggregate(
           sequence(1, size({matches})),
@@ -75,7 +95,7 @@ def _positions(matches: str, parts: str) -> Column:
               'start', done.at + length({parts}[i - 1]),
               'end', done.at + length({parts}[i - 1]) + length({matches}[i - 1]),
               'value', {matches}[i - 1],
-              'before', lower(regexp_extract(right({parts}[i - 1], 60), '(\\\\S+)\\\\s*$', 1)),
+              'before', lower(regexp_extract(right({parts}[i - 1], 60), '{before}', 1)),
               'after', lower(regexp_extract(left({parts}[i], 60), '^\\\\s*(\\\\S+)', 1))))),
           done -> done.found)""")
 
@@ -97,10 +117,10 @@ def _genuine(kind: str) -> Column:
 def find_patterns(df: DataFrame, text_col: str, candidates: bool = False) -> DataFrame:
     """All columns of ``df``, plus ``_email``, ``_ip``, ``_card`` and ``_phone``: arrays of finds.
 
-    ``candidates`` adds ``_candidate``, all identifier-like strings. Matches of one kind never
+    ``candidates`` adds ``_candidate``, all identifier-like strings, and ``_secretlike``. Matches of one kind never
     overlap; those that fail the kind's conditions are dropped. Missing texts have none.
     """
-    patterns = KINDS | ({"candidate": CANDIDATE} if candidates else {})
+    patterns = KINDS | ({"candidate": CANDIDATE, "secretlike": SECRETLIKE} if candidates else {})
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     out = df.withColumn("_text", text)
     # Each step is a projection of its own, so that no pattern is matched twice.
@@ -112,7 +132,8 @@ def find_patterns(df: DataFrame, text_col: str, candidates: bool = False) -> Dat
         f"_parts_{k}": F.when(F.size(f"_matches_{k}") > 0, F.split("_text", p, -1)) for k, p in patterns.items()
     })
     out = out.withColumns({
-        f"_found_{k}": F.when(F.size(f"_matches_{k}") > 0, _positions(f"_matches_{k}", f"_parts_{k}"))
+        f"_found_{k}": F.when(F.size(f"_matches_{k}") > 0, _positions(
+            f"_matches_{k}", f"_parts_{k}", **({"before": _ASSIGNED_TO} if k == "secretlike" else {})))
         .otherwise(F.array().cast(_FOUND))
         for k in patterns
     })
@@ -136,13 +157,17 @@ def _listed(kinds: dict[str, Column]) -> Column:
 def _mentions(df: DataFrame, text_col: str) -> DataFrame:
     """Every find and every other identifier-like string: ``digest`` of its text, ``kind`` or null."""
     found = find_patterns(df.select(F.col(text_col).alias("text")), "text", candidates=True)
-    others = F.expr("""filter(_candidate, c -> NOT exists(
-        concat(_email, _ip, _card, _phone), b -> b.start < c.end AND c.start < b.end))""")
+    apart = "c -> NOT exists(concat(_email, _ip, _card, _phone), b -> b.start < c.end AND c.start < b.end)"
+    others = F.expr(f"filter(_candidate, {apart})")
+    secrets = F.expr(f"""transform(filter(_secretlike, {apart}), f -> named_struct(
+        'kind', IF(length(f.value) >= {SEED_LENGTH} AND f.before RLIKE '{SECRET_NAMES}', 'secret', NULL),
+        'f', named_struct('start', f.start, 'end', f.end, 'value', f.value,
+                          'before', IF(f.before = '', '', concat(f.before, ' =')), 'after', '')))""")
 
     def tagged(kind: str | None, column: Column) -> Column:
         return F.transform(column, lambda f: F.struct(F.lit(kind).cast("string").alias("kind"), f.alias("f")))
 
-    every = F.concat(*(tagged(k, F.col(f"_{k}")) for k in KINDS), tagged(None, others))
+    every = F.concat(*(tagged(k, F.col(f"_{k}")) for k in KINDS), tagged(None, others), secrets)
     return found.select(F.md5("text").alias("digest"), F.explode(every).alias("m")).select(
         "digest", "m.kind", "m.f.*"
     )
@@ -166,9 +191,10 @@ def discover(df: DataFrame, text_col: str) -> DataFrame:
     unknown = graph.where("kind IS NULL").select("value", "pattern", F.explode("looks").alias("kind"))
     met = materialize(graph.select("pattern", "value").distinct().groupBy("pattern").agg(F.count("*").alias("met")))
     seeds = graph.where("kind IS NOT NULL").select("value", "pattern", "kind")
-    known, n_known = None, -1
+    secrets = materialize(seeds.where("kind = 'secret'").select("value", "kind").distinct())
+    known, n_known = secrets.limit(0), -1
     while n_known:
-        instances = seeds if known is None else seeds.unionByName(unknown.join(known, ["value", "kind"], "left_semi"))
+        instances = seeds.unionByName(unknown.join(known.unionByName(secrets), ["value", "kind"], "left_semi"))
         patterns = (
             instances.distinct().groupBy("pattern", "kind").agg(F.count("*").alias("hits"))
             .where(F.col("hits") >= MIN_INSTANCES).join(met, "pattern")
@@ -185,10 +211,10 @@ def discover(df: DataFrame, text_col: str) -> DataFrame:
         if n_known == before:
             break
     # A string that could be of several kinds counts as the first.
-    order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
-    known = known.groupBy("value").agg(F.min_by("kind", order).alias("found_kind"))
-    spans = join_small(mentions.where("kind IS NULL"), known, "value", "inner")
-    rank = (F.array_position(F.array(*map(F.lit, KINDS)), F.col("found_kind")) - 1).cast("int")
+    order = F.array_position(F.array(*map(F.lit, ALL_KINDS)), F.col("kind"))
+    known = known.unionByName(secrets).groupBy("value").agg(F.min_by("kind", order).alias("found_kind"))
+    spans = join_small(mentions.where("kind IS NULL OR kind = 'secret'"), known, "value", "inner")
+    rank = (F.array_position(F.array(*map(F.lit, ALL_KINDS)), F.col("found_kind")) - 1).cast("int")
     return spans.groupBy(F.col("digest").alias("_digest")).agg(
         F.collect_set(F.struct("start", rank.alias("rank"), "end", F.col("found_kind").alias("kind"))).alias("_added")
     )
@@ -197,8 +223,8 @@ def discover(df: DataFrame, text_col: str) -> DataFrame:
 def find_personal_data(df: DataFrame, text_col: str = "text") -> DataFrame:
     """All columns of ``df``, plus the arrays ``base_spans`` and ``spans`` of (start, rank, end, kind).
 
-    ``base_spans`` are what the kinds' patterns find, ``spans`` these and what the learned contexts
-    add. Both are in order of start, then of kind. Missing and empty texts have none; repeated
+    ``base_spans`` are what the kinds' patterns find, ``spans`` these, secrets, and what the learned
+    contexts add. Both are in order of start, then of kind. Missing and empty texts have none; repeated
     texts have equal spans. Input columns of these names are replaced.
     """
     added = discover(df, text_col)

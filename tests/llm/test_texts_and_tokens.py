@@ -232,3 +232,23 @@ def test_archives_round_trip(spark):
     }
     empty = warc.write_archives(frame.limit(0), f"{folder}/c")
     assert warc.read_archives(warc.normalise_archives(empty, f"{folder}/d")).count() == 0
+
+
+def test_secrets_by_the_names_they_are_assigned_to(spark):
+    """Made-up tokens and passwords. Long ones teach the name, short ones and repeated ones follow."""
+    digest = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(40)]
+    texts = {f'set token = "{d}" now': 'set token = "<SECRET>" now' for d in digest[:20]}
+    texts |= {f"auth: {d}, ok": "auth: <SECRET>, ok" for d in digest[:10]}
+    texts |= {
+        "set token = 'abc123xyz' now": "set token = '<SECRET>' now",
+        "auth: q7w8e9r0t1, ok": "auth: <SECRET>, ok",
+        f"again {digest[3]} there": "again <SECRET> there",
+        f"commit = {digest[30]}": f"commit = {digest[30]}",
+        f"sha1: {digest[31]} page12345 http://host/a1b2c3d4e5": f"sha1: {digest[31]} page12345 http://host/a1b2c3d4e5",
+        "token = unknown": "token = unknown",
+    }
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = personal_data.find_personal_data(docs)
+    masked = found.select("text", "base_spans", personal_data.mask("text", "spans").alias("masked")).collect()
+    assert {r.text: r.masked for r in masked} == texts
+    assert not any(r.base_spans for r in masked)
