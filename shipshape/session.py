@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # Largest number of rows a side table may have and still be broadcast to every executor.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+# Largest number of bytes its texts, arrays and structs may hold together.
+DEFAULT_BROADCAST_BYTES = 128 << 20
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -54,21 +56,36 @@ def persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _size(df: DataFrame) -> tuple[int, int]:
+    """Rows of a table, and the bytes in its columns of variable width."""
+    widths = [F.lit(0).cast("bigint")]
+    for field in df.schema.fields:
+        column, kind = F.col(f"`{field.name}`"), field.dataType.typeName()
+        if kind in ("string", "binary"):
+            widths.append(F.octet_length(column))
+        elif kind in ("array", "map", "struct"):
+            widths.append(F.octet_length(F.to_json(F.struct(column))))
+    total = sum((F.coalesce(w, F.lit(0)) for w in widths[1:]), widths[0])
+    rows, held = df.agg(F.count("*"), F.sum(total)).first()
+    return rows, held or 0
+
+
 def join_small(
     big: DataFrame,
     small: DataFrame,
     on,
     how: str = "left",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Join a side table that is usually small, broadcasting it only after checking its size.
 
-    The side table is checkpointed first so its row count is known exactly. Within the bound
-    it is broadcast and the big side is never shuffled (hot keys then cost nothing); beyond
-    it the join falls back to a shuffle join, which adaptive execution can still split for
-    skewed keys.
+    The side table is checkpointed first so its rows and bytes are known. Within both bounds it is
+    broadcast and the big side is never shuffled (hot keys then cost nothing); beyond them the join
+    falls back to a shuffle join, which adaptive execution can still split for skewed keys.
     """
     small = materialize(small)
-    if small.count() <= max_broadcast_rows:
+    rows, held = _size(small)
+    if rows <= max_broadcast_rows and held <= max_broadcast_bytes:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
