@@ -20,10 +20,11 @@ SYMBOLS = b"#*$%&|<>"
 LENGTHS = (5, 6, 7, 8, 9, 10)
 #: Largest share of a text's word characters inside repeated n-grams of any of these lengths.
 MAX_REPEATED_SHARE = 0.20
-#: Stricter limits for longer n-grams, in texts of more than ``LONG_TEXT`` words. In shorter ones a
-#: single repeated sentence weighs more. Texts labelled as good stay within these limits.
+#: What the limits of longer n-grams fall to as texts grow. One repeated sentence weighs less the longer
+#: a text is, so what is allowed beyond these shares falls with the fourth power of the number of words,
+#: from ``SENTENCE_WEIGHT`` words on.
 MAX_LONG_SHARES = {6: 0.19, 7: 0.18, 8: 0.17, 9: 0.16, 10: 0.145}
-LONG_TEXT = 200
+SENTENCE_WEIGHT = 200
 #: Largest share of lines that occur more than once. A short text may open and close with one line.
 MAX_LINE_SHARE = 0.50
 MIN_WORDS = 10
@@ -118,8 +119,8 @@ def judge_repetition(df: DataFrame, text_col: str = "text") -> DataFrame:
 
     ``base_failed`` marks texts of fewer than ``MIN_WORDS`` words, or with more than
     ``MAX_REPEATED_WORD_PERCENT`` percent of their words in repeated 5-word windows. ``kept`` also
-    asks that no character share exceeds its limit, which falls with the n-gram's length in long texts. A missing text is judged as an empty one,
-    so it fails. An input column named ``rules`` is replaced.
+    asks that no character share exceeds its limit, which falls with the n-gram's length and the
+    text's. A missing text is judged as an empty one, so it fails. An input column named ``rules`` is replaced.
     """
     r = F.col("rules")
     failed = (r["n_words"] < MIN_WORDS) | (
@@ -127,8 +128,9 @@ def judge_repetition(df: DataFrame, text_col: str = "text") -> DataFrame:
     )
     fine = r["line_share"] <= MAX_LINE_SHARE
     for n in LENGTHS:
-        strict = F.when(r["n_words"] > LONG_TEXT, MAX_LONG_SHARES.get(n, MAX_REPEATED_SHARE))
-        fine = fine & (r[f"share_{n}"] <= F.coalesce(strict, F.lit(MAX_REPEATED_SHARE)))
+        least = MAX_LONG_SHARES.get(n, MAX_REPEATED_SHARE)
+        allowance = F.pow(F.least(F.lit(1.0), SENTENCE_WEIGHT / F.greatest(r["n_words"], F.lit(1))), 4)
+        fine = fine & (r[f"share_{n}"] <= least + (MAX_REPEATED_SHARE - least) * allowance)
     return df.withColumn("rules", repetition(F.col(text_col))).withColumn(
         "rules", r.withField("base_failed", failed).withField("kept", ~failed & fine)
     )

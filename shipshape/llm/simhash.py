@@ -30,6 +30,8 @@ BITS = 64
 SEED = 42
 #: Fingerprints under one key from which grouping by common values is cheaper than pairing.
 HOT_KEY = 2000
+#: A key that holds at least one in so many rows is joined by broadcast; there are no more such keys.
+MOST_HOT_KEYS = 1000
 
 
 def shingle_hashes(text: bytes, width: int) -> np.ndarray:
@@ -177,6 +179,17 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, hot_key: int =
     return links
 
 
+def _labelled(rows: DataFrame, labels: DataFrame, key: str, total: int) -> DataFrame:
+    """``rows`` joined with ``labels``, whose ``n`` says how many of the ``total`` rows have each key.
+
+    Keys of very many rows are at most ``MOST_HOT_KEYS``. Their rows stay where they are.
+    """
+    is_hot = F.col("n") * MOST_HOT_KEYS >= total
+    hot = F.broadcast(labels.where(is_hot).drop("n"))
+    others = rows.join(F.broadcast(labels.where(is_hot).select(key)), key, "left_anti")
+    return rows.join(hot, key).unionByName(others.join(labels.where(~is_hot).drop("n"), key))
+
+
 def near_duplicates(
     df: DataFrame,
     id_col: str = "doc_id",
@@ -194,13 +207,22 @@ def near_duplicates(
     rows = stored(
         df.select(F.col(id_col).alias("id"), simhash(F.col(text_col), width).alias("fp")), "fingerprints"
     )
-    classes = rows.groupBy("fp").agg(F.min("id").alias("id"))
-    components = connected_components(fingerprint_links(classes.select("fp"), max_distance))
+    # Every fingerprint becomes many keys, so the few bytes of them are spread over all tasks first.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    classes = materialize(
+        rows.groupBy("fp").agg(F.min("id").alias("id"), F.count("*").alias("n")).repartition(tasks, "fp")
+    )
+    components = connected_components(fingerprint_links(classes.select("fp"), max_distance, hot_key))
     grouped = materialize(
         classes.join(components.withColumnRenamed("node", "fp"), "fp", "left").select(
-            "fp", "id", F.coalesce("component", "fp").alias("component")
+            "fp", "id", "n", F.coalesce("component", "fp").alias("component")
         )
     )
-    smallest = grouped.groupBy("component").agg(F.min("id").alias("component_id"))
-    named = grouped.join(smallest, "component").select("fp", "component_id")
-    return rows.join(named, "fp").select(F.col("id").alias(id_col), "fp", "component_id")
+    smallest = materialize(
+        grouped.groupBy("component").agg(F.min("id").alias("component_id"), F.count("*").alias("n"))
+    )
+    sizes = grouped.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    members = grouped.select("fp", "component", F.col("n").alias("rows"))
+    named = _labelled(members, smallest, "component", sizes[0])
+    named = materialize(named.select("fp", "component_id", F.col("rows").alias("n")))
+    return _labelled(rows, named, "fp", sizes[1]).select(F.col("id").alias(id_col), "fp", "component_id")
