@@ -30,6 +30,7 @@ from shipshape.operators.joins import lookup_join
 from shipshape.operators.metrics import classification_metrics, confusion_matrix, roc_auc
 from shipshape.operators.profile import histogram
 from shipshape.operators.quantiles import exact_quantiles
+from shipshape.session import join_small
 
 
 @pytest.mark.parametrize(
@@ -274,3 +275,18 @@ def test_tails_at_large_degrees_of_freedom():
         for f in (0.01, 1.0, 9.0):
             assert math.isclose(f_sf(f, 2, n), math.exp(-n / 2 * math.log1p(2 * f / n)), rel_tol=1e-5)
     assert abs(chi2_sf(1e8, 1e8) - 0.5) < 1e-4 and f_sf(math.inf, 2, 3) == chi2_sf(math.inf, 3) == 0
+
+
+def test_small_side_is_broadcast_within_rows_and_bytes(spark):
+    big = spark.range(20).withColumn("extra", F.lit(1))
+    small = spark.range(5).select("id", F.array(F.lit("x" * 50)).alias("notes"), F.repeat(F.lit("y"), 50).alias("text"))
+
+    def hinted(**bounds):
+        joined = join_small(big, small, "id", "inner", **bounds)
+        assert joined.count() == 5
+        return "strategy=broadcast" in joined._jdf.queryExecution().logical().toString()
+
+    assert hinted()
+    assert not hinted(max_broadcast_rows=4)
+    assert not hinted(max_broadcast_bytes=400)
+    assert hinted(max_broadcast_bytes=700)
