@@ -3,6 +3,7 @@
 import hashlib
 import math
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -50,6 +51,10 @@ def plain_model(texts):
     return probability
 
 
+def checkpointed_files(spark):
+    return set(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("rdd-*/part-*"))
+
+
 @pytest.mark.parametrize("frequent_share", [0.0, 0.01, 1.0])
 def test_texts_score_as_by_plain_smoothing(spark, frequent_share):
     """Wherever n-grams are looked up: all, some or none of them where the text is read."""
@@ -89,3 +94,27 @@ def test_language_with_few_trusted_texts_gets_mixed_limits(spark):
     alone = perplexity.surprise(docs.where("lang = 'fr'"), perplexity.fit_perplexity(docs.where("lang = 'en'"))).first()
     assert model.usual < limits["fr"].usual < alone.nats / len(rows[-1][1])
     assert limits["en"].usual == pytest.approx(model.usual, rel=0.05)
+
+
+@pytest.mark.parametrize("ngrams_each, most_files", [(100_000, 3), (20, 12)])
+def test_tables_have_no_more_files_than_their_rows_need(spark, monkeypatch, ngrams_each, most_files):
+    """However many partitions a shuffle has; the probabilities stay those of plain smoothing."""
+    monkeypatch.setattr(perplexity, "NGRAMS_EACH", ngrams_each)
+    trusted = spark.createDataFrame([(t,) for t in TRUSTED], "text string")
+    grams = sorted({g for text in OTHERS + TRUSTED for g in ngrams(text)})
+    wanted = spark.createDataFrame([(g,) for g in grams], "ngram string").coalesce(1)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "24")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        model = perplexity.fit_perplexity(trusted)
+        earlier = checkpointed_files(spark)
+        found = perplexity.probabilities(wanted, model)
+        written = checkpointed_files(spark) - earlier
+        probability = plain_model(TRUSTED)
+        assert {r.ngram: r.probability for r in found.collect()} == pytest.approx({g: probability(g) for g in grams})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    tables = Counter(path.parent for path in written)
+    assert tables and max(tables.values()) <= most_files
