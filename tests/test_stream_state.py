@@ -1,5 +1,7 @@
 import pathlib
 
+import pytest
+
 from shipshape.plans.tables import MANIFEST_SCHEMA
 from shipshape.session import new_scratch_path
 from shipshape.streaming import manifest as streams
@@ -29,3 +31,19 @@ def test_state_is_kept_on_disk_unless_the_session_says_otherwise(spark):
         assert spark.conf.get(streams.STATE_STORE) == IN_MEMORY
     finally:
         spark.conf.unset(streams.STATE_STORE)
+
+
+@pytest.mark.parametrize("start", [streams.start_survival_rates])
+def test_state_has_a_bounded_number_of_partitions(spark, start):
+    landing = new_scratch_path(spark, "landing")
+    spark.createDataFrame([(i % 5, *[None] * 13) for i in range(9)], MANIFEST_SCHEMA).write.parquet(landing)
+    paths = streams.StreamPaths(landing, *(new_scratch_path(spark, label) for label in ("out", "progress", "quarantine")))
+    most = max(streams.STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    earlier = spark.conf.get(streams.SHUFFLE_PARTITIONS)
+    spark.conf.set(streams.SHUFFLE_PARTITIONS, str(most + 9))
+    try:
+        start(spark, paths).awaitTermination()
+        assert spark.conf.get(streams.SHUFFLE_PARTITIONS) == str(most + 9)
+    finally:
+        spark.conf.set(streams.SHUFFLE_PARTITIONS, earlier)
+    assert len(list(pathlib.Path(paths.checkpoint, "state", "0").glob("[0-9]*"))) == most
