@@ -33,7 +33,7 @@ def test_state_is_kept_on_disk_unless_the_session_says_otherwise(spark):
         spark.conf.unset(streams.STATE_STORE)
 
 
-@pytest.mark.parametrize("start", [streams.start_survival_rates])
+@pytest.mark.parametrize("start", [streams.start_survival_rates, streams.start_dedup])
 def test_state_has_a_bounded_number_of_partitions(spark, start):
     landing = new_scratch_path(spark, "landing")
     spark.createDataFrame([(i % 5, *[None] * 13) for i in range(9)], MANIFEST_SCHEMA).write.parquet(landing)
