@@ -2,7 +2,7 @@ import pathlib
 
 import pytest
 
-from shipshape.plans.tables import MANIFEST_SCHEMA
+from shipshape.plans.tables import MANIFEST_SCHEMA, SHIP_WEATHER_SCHEMA
 from shipshape.session import new_scratch_path
 from shipshape.streaming import manifest as streams
 
@@ -33,7 +33,11 @@ def test_state_is_kept_on_disk_unless_the_session_says_otherwise(spark):
         spark.conf.unset(streams.STATE_STORE)
 
 
-@pytest.mark.parametrize("start", [streams.start_survival_rates, streams.start_dedup])
+def start_clean(spark, paths):
+    return streams.start_clean(spark, paths, spark.createDataFrame([], SHIP_WEATHER_SCHEMA))
+
+
+@pytest.mark.parametrize("start", [streams.start_survival_rates, streams.start_dedup, start_clean])
 def test_state_has_a_bounded_number_of_partitions(spark, start):
     landing = new_scratch_path(spark, "landing")
     spark.createDataFrame([(i % 5, *[None] * 13) for i in range(9)], MANIFEST_SCHEMA).write.parquet(landing)
