@@ -51,3 +51,26 @@ def test_state_has_a_bounded_number_of_partitions(spark, start):
     finally:
         spark.conf.set(streams.SHUFFLE_PARTITIONS, earlier)
     assert len(list(pathlib.Path(paths.checkpoint, "state", "0").glob("[0-9]*"))) == most
+
+
+def test_cleaning_carries_names_of_quarantined_records_alone(spark, monkeypatch):
+    landing = new_scratch_path(spark, "landing")
+    # Made-up passengers.
+    rows = [(i, 1, 1, f"name {i}", "mael", age, 0, 0, f"ticket {i}", 9.0, f"cabin {i}", "S", "Aurora", None) for i, age in enumerate([-1.0, 0.0, None, 30.0])]
+    spark.createDataFrame(rows, MANIFEST_SCHEMA).write.parquet(landing)
+    carried, clean = [], streams.clean_batch
+
+    def watched(batch, weather):
+        carried.extend(batch.select("PassengerId", "Name", "Ticket", "Cabin").collect())
+        return clean(batch, weather)
+
+    monkeypatch.setattr(streams, "clean_batch", watched)
+    paths = streams.StreamPaths(landing, *(new_scratch_path(spark, label) for label in ("out", "progress", "quarantine")))
+    job = start_clean(spark, paths)
+    job.awaitTermination()
+    assert sorted(map(tuple, carried)) == [(0, "name 0", "ticket 0", "cabin 0"), *((i, None, None, None) for i in (1, 2, 3))]
+    assert {(r.PassengerId, r.Sex) for r in streams.read_clean_output(spark, paths).collect()} == {(i, "male") for i in (1, 2, 3)}
+    quarantined, = spark.read.parquet(paths.quarantine).collect()
+    assert (quarantined.Name, quarantined.Ticket, quarantined.Cabin, quarantined.reason) == ("name 0", "ticket 0", "cabin 0", "negative age")
+    assert job.lastProgress["stateOperators"][0]["numRowsTotal"] == 0  # not counted
+    assert spark.conf.get(streams.COUNT_STATE_ROWS, None) is None
